@@ -20,7 +20,7 @@ def class_counts(df: DataFrame, label: str) -> dict:
     return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
 
 
-def test_quotas(counts: dict, test: float | str | Fraction) -> dict:
+def holdout_quotas(counts: dict, test: float | str | Fraction) -> dict:
     """Hold-out size per class: ceil(test n) in all, each class floor or ceil of its share.
 
     Places left after the floors go to the classes with the largest
@@ -59,7 +59,7 @@ def stratified_split(
     small = {c: k for c, k in counts.items() if k < 2}
     if small:
         raise ValueError(f"stratified split needs at least two rows per class; got {counts}")
-    quotas = test_quotas(counts, test)
+    quotas = holdout_quotas(counts, test)
     h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
     hashed = df.withColumn("_h", h).withColumn("_b", F.substring("_h", 1, HASH_BUCKET_CHARS))
     sizes = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_size"))

@@ -13,6 +13,7 @@ The scores are blended into one overall risk index per driver.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,9 +108,12 @@ def run_training(
     """
     summary = require_table(spark, summary_path)
     alarms = require_table(spark, alarms_path)
-    acc = accident_model(summary, settings)
-    fat = fatigue_model(alarms, settings)
-    spd = speeding_model(alarms, settings)
+    # The three tasks are independent; their fits run concurrently.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        acc_f = pool.submit(accident_model, summary, settings)
+        fat_f = pool.submit(fatigue_model, alarms, settings)
+        spd_f = pool.submit(speeding_model, alarms, settings)
+        acc, fat, spd = acc_f.result(), fat_f.result(), spd_f.result()
     paths = {
         "accident_risk": os.path.join(out_dir, "accident_risk"),
         "fatigue_risk": os.path.join(out_dir, "fatigue_risk"),
