@@ -97,24 +97,36 @@ def balanced_weights(df: DataFrame, label: str, out: str = "weight") -> DataFram
     return df.withColumn(out, w.cast("double"))
 
 
-def roc_auc(scored: DataFrame, label: str, score: str) -> float | None:
-    """ROC AUC of ``score`` against a 0/1 ``label``; ties count one half.
+def roc_auc_counts(scored: DataFrame, label: str, score: str) -> tuple[float | None, int, int]:
+    """(ROC AUC, positives, negatives) of ``score`` against a 0/1 ``label``; ties count one half.
 
     Uses MLlib's exact evaluator (no down-sampling), which sorts distinct
-    scores across the cluster. None when a class is absent.
+    scores across the cluster. The AUC is None when a class is absent. The
+    (label, score) pairs are cached once for the count and the evaluation.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    counts = class_counts(scored.filter(F.col(score).isNotNull()), label)
-    if counts.get(1, 0) == 0 or counts.get(0, 0) == 0:
-        return None
-    data = scored.select(
-        F.col(label).cast("double").alias("_label"), F.col(score).cast("double").alias("_score")
-    ).filter(F.col("_score").isNotNull())
-    ev = BinaryClassificationEvaluator(
-        rawPredictionCol="_score", labelCol="_label", metricName="areaUnderROC", numBins=0
+    data = (
+        scored.select(F.col(label).cast("double").alias("_label"), F.col(score).cast("double").alias("_score"))
+        .filter(F.col("_score").isNotNull())
+        .persist()
     )
-    return float(ev.evaluate(data))
+    try:
+        counts = class_counts(data, "_label")
+        pos, neg = counts.get(1.0, 0), counts.get(0.0, 0)
+        if pos == 0 or neg == 0:
+            return None, pos, neg
+        ev = BinaryClassificationEvaluator(
+            rawPredictionCol="_score", labelCol="_label", metricName="areaUnderROC", numBins=0
+        )
+        return float(ev.evaluate(data)), pos, neg
+    finally:
+        data.unpersist()
+
+
+def roc_auc(scored: DataFrame, label: str, score: str) -> float | None:
+    """ROC AUC of ``score`` against a 0/1 ``label``; None when a class is absent."""
+    return roc_auc_counts(scored, label, score)[0]
 
 
 def accuracy(scored: DataFrame, label: str, prediction: str) -> DataFrame:

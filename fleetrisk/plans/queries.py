@@ -41,7 +41,7 @@ from fleetrisk.operators.features import (
 from fleetrisk.operators.filters import filter_drivers, route_pieces
 from fleetrisk.operators.risk import top_n
 from fleetrisk.plans import analysis, training
-from fleetrisk.plans.workspace import run_folder
+from fleetrisk.plans.workspace import materialize, run_folder
 from fleetrisk.sources.tables import (
     merged_alarm_exports,
     read_input,
@@ -339,19 +339,19 @@ def speed_vs_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_alarms_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dist.histogram(filtered_rows(spark, data_dir), "total_alarms")
+    return dist.histogram(materialize(filtered_rows(spark, data_dir)), "total_alarms")
 
 
 def total_alarms_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dist.kde(filtered_rows(spark, data_dir), "total_alarms", points=200)
+    return dist.kde(materialize(filtered_rows(spark, data_dir)), "total_alarms", points=200)
 
 
 def alarms_by_accident_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dist.box_stats(filtered_rows(spark, data_dir), "total_alarms", by=["has_accident"])
+    return dist.box_stats(materialize(filtered_rows(spark, data_dir)), "total_alarms", by=["has_accident"])
 
 
 def alarms_by_accident_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = filtered_rows(spark, data_dir)
+    rows = materialize(filtered_rows(spark, data_dir))
     box = dist.box_stats(rows, "total_alarms", by=["has_accident"])
     return dist.box_outliers(
         rows, "total_alarms", box, by=["has_accident"], keep=["driver", "has_accident"]
@@ -359,7 +359,8 @@ def alarms_by_accident_outliers(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return driver_type_counts(clean_alarm_rows(spark, data_dir))
+    """Per (driver, type) counts, computed once for the several passes of a distribution."""
+    return materialize(driver_type_counts(clean_alarm_rows(spark, data_dir)))
 
 
 def type_count_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

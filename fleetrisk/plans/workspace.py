@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -50,3 +50,14 @@ def output_root(spark: SparkSession, root: str | None = None) -> str:
 def run_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
     """A new folder for one run of job ``name`` under the output root."""
     return os.path.join(output_root(spark, root), "fleetrisk", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for small driver-grain intermediates that several aggregates read:
+    the alarms are then scanned once, and a lost executor re-reads the
+    checkpoint instead of recomputing the lineage.
+    """
+    output_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -23,11 +23,15 @@ VERSIONS = f"""versions AS (
   WHERE {_usable('driver')}
 )"""
 
+TIE_COLUMNS = ["driver", "vehicle_no", "operation_line", "alarm_type", "alarm_start_time", "alarm_duration", "speed_kmh"]
+EARLIEST_ORDER = ", ".join(["received_at"] + [f"{c} ASC NULLS FIRST" for c in TIE_COLUMNS])
+LATEST_ORDER = ", ".join(["received_at DESC"] + [f"{c} DESC NULLS LAST" for c in TIE_COLUMNS])
+
 FIRST = f"""{VERSIONS},
-first AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY alarm_id ORDER BY received_at) = 1)"""
+first AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY alarm_id ORDER BY {EARLIEST_ORDER}) = 1)"""
 
 LATEST = f"""{VERSIONS},
-latest AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY alarm_id ORDER BY received_at DESC) = 1)"""
+latest AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY alarm_id ORDER BY {LATEST_ORDER}) = 1)"""
 
 STREAMING_SQL = {
     "alarm_stream_ingest": f"WITH {FIRST} SELECT * FROM first",

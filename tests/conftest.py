@@ -44,3 +44,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request) -> str:
+    """Table sets the reference comparisons run on: a regular one and the odd copy."""
+    return os.path.join(data_root(), request.param)

@@ -61,7 +61,7 @@ def test_every_reference_statement_has_a_query():
 
 
 @pytest.mark.parametrize("name", sorted(QUERY_FUNCTIONS))
-def test_query_matches_reference_sql(spark, sf001, name):
-    actual = QUERY_FUNCTIONS[name](spark, sf001).toPandas()
-    expected = duck(sf001).execute(REFERENCE_SQL[name]).df()
+def test_query_matches_reference_sql(spark, tables, name):
+    actual = QUERY_FUNCTIONS[name](spark, tables).toPandas()
+    expected = duck(tables).execute(REFERENCE_SQL[name]).df()
     assert_same(actual, expected, ordered=name in ORDERED)
