@@ -247,12 +247,7 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 def driver_summary_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis job: writes clean tables, the summary and, with enough drivers, the scored copy."""
-    result = analysis.run_analysis(
-        spark,
-        raw_alarms(spark, data_dir),
-        read_input(spark, data_dir, "accident_register"),
-        run_folder(spark, "analysis"),
-    )
+    result = _analysis(spark, data_dir)
     return read_table(spark, result.paths["driver_summary"]).select(*SUMMARY_COLUMNS)
 
 
@@ -411,30 +406,36 @@ def flag_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 
+BASELINE_COLUMNS = ["driver", "total_alarms", "has_accident", "risk_score", "risk_category"]
+
+
+def _analysis(spark: SparkSession, data_dir: str) -> analysis.AnalysisResult:
+    return analysis.run_analysis(
+        spark,
+        raw_alarms(spark, data_dir),
+        read_input(spark, data_dir, "accident_register"),
+        run_folder(spark, "analysis"),
+    )
+
+
 def baseline_accident_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline forest scores per driver; empty with 100 drivers or fewer."""
-    alarms = clean_alarm_rows(spark, data_dir)
-    types = observed_alarm_types(alarms)
-    summary = driver_summary(alarms, clean_accident_rows(spark, data_dir), types).cache()
-    cols, _ = analysis.ml_feature_names(types)
-    if summary.count() <= analysis.BASELINE_MIN_DRIVERS or len(cols) < analysis.BASELINE_MIN_FEATURES:
-        return summary.select(
-            "driver", "total_alarms", "has_accident",
-            F.lit(None).cast("double").alias("risk_score"), F.lit(None).cast("string").alias("risk_category"),
-        ).limit(0)
-    res = analysis.baseline_forest(summary, types)
-    out = os.path.join(run_folder(spark, "baseline"), "driver_summary_scored")
-    write_table(res.scored, out)
-    return read_table(spark, out)
+    """The analysis job's scored summary copy; empty with 100 drivers or fewer.
+
+    The job reports the forest's hold-out accuracy, ROC AUC and importances,
+    and writes the summary even when the fit fails.
+    """
+    result = _analysis(spark, data_dir)
+    if "driver_summary_scored" not in result.paths:
+        schema = "driver string, total_alarms bigint, has_accident int, risk_score double, risk_category string"
+        return spark.createDataFrame([], schema)
+    return read_table(spark, result.paths["driver_summary_scored"]).select(*BASELINE_COLUMNS)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances of the baseline forest's features, largest first."""
-    alarms = clean_alarm_rows(spark, data_dir)
-    types = observed_alarm_types(alarms)
-    summary = driver_summary(alarms, clean_accident_rows(spark, data_dir), types).cache()
-    res = analysis.baseline_forest(summary, types)
-    df = spark.createDataFrame(res.importance, "feature string, importance double")
+    result = _analysis(spark, data_dir)
+    rows = result.baseline.importance if result.baseline is not None else []
+    df = spark.createDataFrame(rows, "feature string, importance double")
     return df.orderBy(F.desc("importance"), F.asc("feature"))
 
 

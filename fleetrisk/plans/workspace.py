@@ -59,5 +59,8 @@ def materialize(df: DataFrame) -> DataFrame:
     the alarms are then scanned once, and a lost executor re-reads the
     checkpoint instead of recomputing the lineage.
     """
-    output_root(df.sparkSession)
+    spark = df.sparkSession
+    root = output_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
