@@ -233,3 +233,17 @@ def test_keyed_upsert_is_idempotent(spark, tmp_path):
         upsert_keyed(spark, path, change, ["alarm_id"], merge, buckets=4)
         got = sorted(tuple(r) for r in read_keyed(spark, path).select(*cols).collect())
         assert got == [(1, 1, "a"), (2, 5, "B"), (3, 2, "c")]
+
+
+def test_keyed_upsert_empties_a_bucket_whose_rows_all_go(spark, tmp_path):
+    path = str(tmp_path / "summary")
+    base = spark.createDataFrame([("a", 1), ("b", 2)], "driver string, n long")
+    write_keyed(base, path, ["driver"], buckets=2)
+    gone = spark.createDataFrame([], "driver string, n long")
+    touched_a = spark.createDataFrame([("a", 0)], "driver string, n long")
+
+    def drop_touched(stored, changes):
+        return stored.join(changes.select("driver"), "driver", "left_anti").unionByName(gone)
+
+    upsert_keyed(spark, path, touched_a, ["driver"], drop_touched, buckets=2)
+    assert sorted(r.driver for r in read_keyed(spark, path).collect()) == ["b"]
