@@ -79,7 +79,7 @@ def stratified_split(
     return (
         ranked.join(F.broadcast(offsets), [label, "_b"])
         .withColumn(out, (F.col("_offset") + F.col("_r")) <= quota)
-        .drop("_h", "_b", "_r", "_offset")
+        .select(*df.columns, out)
     )
 
 
