@@ -74,6 +74,31 @@ def invalid_alarms(raw: DataFrame, key: str = "driver") -> DataFrame:
     return df.withColumn("reason", invalid_key_reason(key)).filter(F.col("reason").isNotNull())
 
 
+QUALITY = "quality"
+CLEAN, QUARANTINE = "clean", "quarantine"
+
+
+def tag_alarms(raw: DataFrame, key: str = "driver") -> DataFrame:
+    """Every raw alarm with ``reason`` and ``quality`` (``clean`` or ``quarantine``).
+
+    Clean rows carry the normalised key, quarantined rows the raw one, so
+    writing this table partitioned by ``quality`` stores the clean alarms and
+    the quarantine in one pass over the raw export.
+    """
+    df = normalize_headers(raw)
+    _require(df, key, "alarm table")
+    reason = invalid_key_reason(key)
+    cols = [
+        F.when(reason.isNull(), normalize_id(key)).otherwise(F.col(key)).alias(key) if c == key else F.col(c)
+        for c in df.columns
+    ]
+    return df.select(
+        *cols,
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias(QUALITY),
+    )
+
+
 def clean_accidents(raw: DataFrame, key: str = "employee_no", out: str = "driver") -> DataFrame:
     """Accident register with ``employee_no`` normalised and renamed ``driver``.
 

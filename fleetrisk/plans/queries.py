@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.operators import distributions as dist
-from fleetrisk.operators.cleaning import clean_accidents, clean_alarms, invalid_alarms
+from fleetrisk.operators.cleaning import clean_accidents, clean_alarms
 from fleetrisk.operators.evaluation import (
     auc_by_task,
     balanced_weights,
@@ -113,12 +113,11 @@ def clean_accident_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_alarm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined alarms with the reason; written beside the clean alarm table."""
-    folder = run_folder(spark, "alarm_cleaning")
-    raw = raw_alarms(spark, data_dir)
-    write_table(clean_alarms(raw), os.path.join(folder, "clean_alarms"))
-    write_table(invalid_alarms(raw), os.path.join(folder, "invalid_alarms"))
-    return read_table(spark, os.path.join(folder, "invalid_alarms"))
+    """Quarantined alarms with the reason; written beside the clean alarm table in one pass."""
+    paths = analysis.write_clean_and_quarantine(
+        raw_alarms(spark, data_dir), os.path.join(run_folder(spark, "alarm_cleaning"), "alarms")
+    )
+    return read_table(spark, paths["invalid_alarms"])
 
 
 def raw_alarm_preview(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:

@@ -247,3 +247,15 @@ def test_keyed_upsert_empties_a_bucket_whose_rows_all_go(spark, tmp_path):
 
     upsert_keyed(spark, path, touched_a, ["driver"], drop_touched, buckets=2)
     assert sorted(r.driver for r in read_keyed(spark, path).collect()) == ["b"]
+
+
+def test_clean_and_quarantine_written_in_one_pass(spark, alarms, tmp_path):
+    from fleetrisk.plans.analysis import write_clean_and_quarantine
+
+    paths = write_clean_and_quarantine(alarms, str(tmp_path / "alarms"))
+    clean = spark.read.parquet(paths["clean_alarms"])
+    bad = spark.read.parquet(paths["invalid_alarms"])
+    assert clean.count() == 6 and bad.count() == 4
+    only_good = alarms.filter("driver = '102'")
+    paths = write_clean_and_quarantine(only_good, str(tmp_path / "good_only"))
+    assert spark.read.parquet(paths["invalid_alarms"]).count() == 0
