@@ -185,7 +185,7 @@ def driver_route_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_summary_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per matching accident record, as the original summary join gave."""
+    """One row per matching accident record, as a plain left join of the register gives."""
     counts = driver_features(clean_alarm_rows(spark, data_dir)).select("driver", "total_alarms")
     return flag_accidents(counts, clean_accident_rows(spark, data_dir), fan_out=True)
 

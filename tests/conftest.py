@@ -48,5 +48,5 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def tables(request) -> str:
-    """Table sets the reference comparisons run on: a regular one and the odd copy."""
+    """Table sets the SQL comparisons run on: a regular one and the odd copy."""
     return os.path.join(data_root(), request.param)
