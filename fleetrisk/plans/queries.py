@@ -241,6 +241,49 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     )
 
 
+def vehicle_alarm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms, distinct drivers, speeding and fatigue alarms per bus registration.
+
+    Separates vehicle-side causes (a faulty camera, a bus on a hard route)
+    from driver behaviour. Registrations are trimmed; null ones are left out.
+    """
+    from fleetrisk.functions.flags import FATIGUE_PATTERN, SPEEDING_PATTERN, keyword_flag
+    from fleetrisk.functions.keys import strip_whitespace
+
+    alarms = clean_alarm_rows(spark, data_dir).filter(F.col("vehicle_no").isNotNull())
+    return (
+        alarms.select(strip_whitespace("vehicle_no").alias("vehicle_no"), "driver", "alarm_type")
+        .groupBy("vehicle_no")
+        .agg(
+            F.count(F.lit(1)).alias("alarms"),
+            F.countDistinct("driver").alias("drivers"),
+            F.count_if(keyword_flag("alarm_type", SPEEDING_PATTERN)).alias("speeding_alarms"),
+            F.count_if(keyword_flag("alarm_type", FATIGUE_PATTERN)).alias("fatigue_alarms"),
+        )
+    )
+
+
+def route_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms and distinct drivers per trimmed route and hour of the alarm start time.
+
+    Shows where and when along the network alarms concentrate; alarms without
+    a route or a readable start time are left out.
+    """
+    from fleetrisk.functions.keys import strip_whitespace
+    from fleetrisk.functions.parse import DAY_FIRST_MINUTES, ISO_SECONDS, event_hour
+
+    alarms = clean_alarm_rows(spark, data_dir).select(
+        strip_whitespace("operation_line").alias("route"),
+        event_hour("alarm_start_time", [ISO_SECONDS, DAY_FIRST_MINUTES]).alias("hour"),
+        "driver",
+    )
+    return (
+        alarms.filter(F.col("route").isNotNull() & F.col("hour").isNotNull())
+        .groupBy("route", "hour")
+        .agg(F.count(F.lit(1)).alias("alarms"), F.countDistinct("driver").alias("drivers"))
+    )
+
+
 # ---------------------------------------------------------------- summary and analysis
 
 

@@ -189,6 +189,15 @@ TOTALS = f"""{FILTERED},
 vals AS (SELECT 0 AS g, CAST(total_alarms AS DOUBLE) AS v FROM filtered)"""
 
 REFERENCE_SQL = {
+    "vehicle_alarm_counts": f"""WITH {CLEAN_ALARMS}
+SELECT {_strip('vehicle_no')} AS vehicle_no, count(*) AS alarms, count(DISTINCT driver) AS drivers,
+       count(*) FILTER (WHERE regexp_matches(lower(alarm_type), 'speed')) AS speeding_alarms,
+       count(*) FILTER (WHERE regexp_matches(lower(alarm_type), 'fatigue|yawn')) AS fatigue_alarms
+FROM clean WHERE vehicle_no IS NOT NULL GROUP BY 1""",
+    "route_hour_profile": f"""WITH {CLEAN_ALARMS},
+x AS (SELECT {_strip('operation_line')} AS route, hour({_start_time('alarm_start_time')}) AS hour, driver FROM clean)
+SELECT route, CAST(hour AS INTEGER) AS hour, count(*) AS alarms, count(DISTINCT driver) AS drivers
+FROM x WHERE route IS NOT NULL AND hour IS NOT NULL GROUP BY 1, 2""",
     "driver_alarm_counts": f"WITH {CLEAN_ALARMS} SELECT driver, count(*) AS total_alarms FROM clean GROUP BY driver",
     "alarm_type_frequency": f"""WITH {CLEAN_ALARMS}
 SELECT alarm_type, count(*) AS count FROM clean WHERE alarm_type IS NOT NULL

@@ -51,6 +51,8 @@ QUERY_FUNCTIONS = {
     "auc_by_task": q.auc_by_task_query,
     "flag_best_models": q.flag_best_models,
     "balanced_class_weights": q.balanced_class_weights,
+    "vehicle_alarm_counts": q.vehicle_alarm_counts,
+    "route_hour_profile": q.route_hour_profile,
 }
 
 ORDERED = {"alarm_type_frequency", "distinct_alarm_types", "distinct_routes", "top_alarm_drivers", "top_drivers_filtered"}
