@@ -6,6 +6,7 @@ import os
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.plans import analysis, report, training
@@ -15,6 +16,15 @@ from fleetrisk.sources.tables import read_comparison, read_input, read_table, wr
 STAGES = ("analysis", "training", "report")
 
 
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        df = read_table(spark, path)
+        df.schema
+        return df
+    except AnalysisException:
+        return None
+
+
 def fleet_risk_run(
     spark: SparkSession,
     data_dir: str,
@@ -53,9 +63,10 @@ def fleet_risk_run(
         a, t = state["analysis"].paths, state["training"].paths
         inputs = report.ReportInputs(
             summary=read_table(spark, a["driver_summary"]),
-            alarms=read_table(spark, a["clean_alarms"]),
-            accident_risk=read_table(spark, t["accident_risk"]),
-            combined_risk=read_table(spark, t["combined_risk"]),
+            alarms=read_table(spark, a["clean_alarms"]).drop("reason"),
+            # A missing score table leaves its boards empty instead of failing.
+            accident_risk=_existing(spark, t["accident_risk"]),
+            combined_risk=_existing(spark, t["combined_risk"]),
             comparison=read_comparison(spark, t["model_comparison"]),
         )
         out = os.path.join(folder, "report")

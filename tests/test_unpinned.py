@@ -87,3 +87,11 @@ def test_dashboard_report_holds_every_panel(spark, sf0001):
         "type_count_violins", "model_comparison",
     }
     assert expected <= panels
+
+
+def test_report_with_missing_score_tables_has_empty_boards(spark, sf0001):
+    from fleetrisk.plans.report import ReportInputs, driver_report
+
+    panels = driver_report(ReportInputs(summary=q.summary_rows(spark, sf0001)))
+    assert panels["risk_leaderboards"].count() == 0
+    assert panels["risk_leaderboards"].columns == ["board", "rank", "driver", "score"]
