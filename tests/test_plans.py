@@ -22,9 +22,9 @@ def formatted(df) -> str:
 
 def test_summary_shuffles_the_alarms_once(spark, sf001):
     plan = formatted(q.summary_rows(spark, sf001))
-    alarm_scans = plan.count("alarm_log.parquet")
-    assert alarm_scans == 1
-    shuffles = re.findall(r"Arguments: hashpartitioning\(driver#\d+", plan)
+    scans = set(re.findall(r"\((\d+)\) Scan parquet[^\n]*\n[^\n]*\n[^\n]*\nLocation: [^\n]*alarm_log.parquet", plan))
+    assert len(scans) == 1
+    shuffles = set(re.findall(r"Arguments: hashpartitioning\(driver#\d+", plan))
     # One shuffle of the pre-aggregated alarms and one of the distinct accident keys.
     assert len(shuffles) == 2
 
