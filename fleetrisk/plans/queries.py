@@ -54,6 +54,7 @@ from fleetrisk.sources.tables import (
 
 
 def raw_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw alarm export with its declared schema."""
     return read_input(spark, data_dir, "alarm_log")
 
 
@@ -63,6 +64,7 @@ def clean_alarm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_accident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accident register with the normalised driver key."""
     return clean_accidents(read_input(spark, data_dir, "accident_register"))
 
 
@@ -77,6 +79,7 @@ FILTERED_COLUMNS = ["driver", "total_alarms", "has_accident", "avg_speed", "rout
 def filtered_rows(
     spark: SparkSession, data_dir: str, lo=None, hi=None, accident="all", routes=()
 ) -> DataFrame:
+    """Summary rows passing the dashboard filters (alarm range, accident mode, routes)."""
     summary = summary_rows(spark, data_dir).select(*FILTERED_COLUMNS)
     return filter_drivers(summary, lo, hi, accident, routes)
 
@@ -139,26 +142,32 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_alarm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``total_alarms`` per clean driver; repeated alarms count each time."""
     return driver_features(clean_alarm_rows(spark, data_dir)).select("driver", "total_alarms")
 
 
 def alarm_type_frequency_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms per exact alarm type over the fleet, most frequent first."""
     return alarm_type_frequency(clean_alarm_rows(spark, data_dir))
 
 
 def driver_avg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean parsed speed per driver; null when no speed cell is a number."""
     return driver_features(clean_alarm_rows(spark, data_dir)).select("driver", "avg_speed")
 
 
 def driver_speed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sample spread, maximum and minimum speed per driver, undefined values as 0 (model inputs)."""
     return driver_features(clean_alarm_rows(spark, data_dir)).select("driver", *SPEED_STAT_COLUMNS)
 
 
 def driver_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct routes per driver as one code-point-sorted, comma-separated text."""
     return driver_features(clean_alarm_rows(spark, data_dir)).select("driver", "routes")
 
 
 def driver_type_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form counts per (driver, alarm type), the input of the per-type distributions."""
     return driver_type_counts(clean_alarm_rows(spark, data_dir))
 
 
@@ -168,19 +177,23 @@ def alarm_type_pivot_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_severity_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of fixed per-type severity weights over each driver's alarms."""
     return driver_features(clean_alarm_rows(spark, data_dir)).select("driver", "severity_score")
 
 
 def hourly_alarm_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """24 zero-filled hour-of-day alarm counts per driver from the device report time."""
     return driver_features(clean_alarm_rows(spark, data_dir)).select("driver", *HOUR_COLUMNS)
 
 
 def accident_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``has_accident`` per clean driver: 1 when the register names the driver, whatever the date."""
     drivers = clean_alarm_rows(spark, data_dir).select("driver").distinct()
     return flag_accidents(drivers, clean_accident_rows(spark, data_dir))
 
 
 def driver_route_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``num_routes``: pieces of the driver's routes text, the route feature of the accident model."""
     return driver_route_counts(driver_features(clean_alarm_rows(spark, data_dir)))
 
 
@@ -191,14 +204,17 @@ def driver_summary_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fatigue_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatigue model inputs and label per driver."""
     return fatigue_features(clean_alarm_rows(spark, data_dir))
 
 
 def speeding_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speeding model inputs and label per driver."""
     return speeding_features(clean_alarm_rows(spark, data_dir))
 
 
 def distinct_alarm_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct alarm types, for the type filter and per-type panels."""
     return (
         clean_alarm_rows(spark, data_dir)
         .select("alarm_type")
@@ -304,6 +320,7 @@ def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ml_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature array and accident label per driver for the baseline forest."""
     alarms = clean_alarm_rows(spark, data_dir)
     types = observed_alarm_types(alarms)
     summary = driver_summary(alarms, clean_accident_rows(spark, data_dir), types)
@@ -311,11 +328,13 @@ def ml_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split_query(spark: SparkSession, data_dir: str, test: float = 0.3, seed: int = 42) -> DataFrame:
+    """Exact, repeatable 70/30 stratified hold-out of drivers by accident flag."""
     flags = accident_flags(spark, data_dir).withColumnRenamed("has_accident", "label")
     return stratified_split(flags, "label", "driver", test, seed)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-driver weights that balance the accident classes."""
     flags = accident_flags(spark, data_dir).withColumnRenamed("has_accident", "label")
     return balanced_weights(flags, "label")
 
@@ -344,6 +363,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_alarm_drivers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` drivers with the most alarms, ranked."""
     counts = driver_features(clean_alarm_rows(spark, data_dir)).select("driver", "total_alarms")
     return top_n(counts, "total_alarms", n, ["driver", "total_alarms"])
 
@@ -352,10 +372,12 @@ def top_alarm_drivers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 
 def filtered_driver_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers passing the dashboard filters at their defaults (every clean driver)."""
     return filtered_rows(spark, data_dir)
 
 
 def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers, drivers with an accident and mean alarms of the filtered fleet, in one row."""
     from fleetrisk.plans.report import fleet_kpis as kpis
 
     return kpis(filtered_rows(spark, data_dir))
@@ -364,30 +386,36 @@ def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_drivers_filtered(
     spark: SparkSession, data_dir: str, by: str = "total_alarms", n: int = 10
 ) -> DataFrame:
+    """Top filtered drivers by alarm count or average speed."""
     from fleetrisk.plans.report import top_drivers
 
     return top_drivers(filtered_rows(spark, data_dir), by, n)
 
 
 def speed_vs_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average speed against alarm count per filtered driver with a parsed speed."""
     from fleetrisk.plans.report import speed_vs_alarms as scatter
 
     return scatter(filtered_rows(spark, data_dir))
 
 
 def total_alarms_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-bin histogram of alarms per filtered driver."""
     return dist.histogram(materialize(filtered_rows(spark, data_dir)), "total_alarms")
 
 
 def total_alarms_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian density of alarms per filtered driver on 200 points."""
     return dist.kde(materialize(filtered_rows(spark, data_dir)), "total_alarms", points=200)
 
 
 def alarms_by_accident_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of alarms per driver, with and without an accident."""
     return dist.box_stats(materialize(filtered_rows(spark, data_dir)), "total_alarms", by=["has_accident"])
 
 
 def alarms_by_accident_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers beyond the whiskers of their accident group."""
     rows = materialize(filtered_rows(spark, data_dir))
     box = dist.box_stats(rows, "total_alarms", by=["has_accident"])
     return dist.box_outliers(
@@ -401,28 +429,34 @@ def _type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_count_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alarm type, a thirty-bin histogram of per-driver counts."""
     return dist.histogram(_type_counts(spark, data_dir), "count", by=["alarm_type"])
 
 
 def type_count_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alarm type, exact box-plot numbers of per-driver counts."""
     return dist.box_stats(_type_counts(spark, data_dir), "count", by=["alarm_type"])
 
 
 def approx_type_count_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alarm type, box-plot numbers from approximate quartiles, for fleets too large for exact ones."""
     return dist.approx_box_stats(_type_counts(spark, data_dir), "count", by=["alarm_type"])
 
 
 def type_count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(driver, type) counts beyond their type's whiskers."""
     counts = _type_counts(spark, data_dir)
     box = dist.box_stats(counts, "count", by=["alarm_type"])
     return dist.box_outliers(counts, "count", box, by=["alarm_type"], keep=["driver", "alarm_type"])
 
 
 def type_count_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alarm type, the density of per-driver counts on 200 points."""
     return dist.kde(_type_counts(spark, data_dir), "count", by=["alarm_type"], points=200)
 
 
 def type_count_violins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alarm type, the violin outline: density on 100 points reaching two bandwidths past the extremes."""
     return dist.violin(_type_counts(spark, data_dir), "count", by=["alarm_type"])
 
 
@@ -430,10 +464,12 @@ def type_count_violins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of past hold-out evaluations."""
     return read_input(spark, data_dir, "model_evaluations")
 
 
 def auc_by_task_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean logged AUC and number of results per task and algorithm."""
     return auc_by_task(model_evaluations(spark, data_dir))
 
 
@@ -492,6 +528,7 @@ def _training(spark: SparkSession, data_dir: str) -> training.TrainingResult:
 
 
 def accident_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accident task: best of four, refitted, banded ``risk_score`` per driver; writes the table and its comparison rows."""
     summary = summary_rows(spark, data_dir).cache()
     res = training.accident_model(summary)
     out = os.path.join(run_folder(spark, "accident_risk"), "accident_risk")
@@ -501,6 +538,7 @@ def accident_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fatigue_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatigue task: best of four, refitted, ``fatigue_probability`` per driver; writes the table and its comparison rows."""
     res = training.fatigue_model(clean_alarm_rows(spark, data_dir))
     out = os.path.join(run_folder(spark, "fatigue_risk"), "fatigue_risk")
     write_table(res.scored, out)
@@ -509,6 +547,7 @@ def fatigue_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speeding_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speeding task: best of four, refitted, ``speeding_probability`` per driver; writes the table and its comparison rows."""
     res = training.speeding_model(clean_alarm_rows(spark, data_dir))
     out = os.path.join(run_folder(spark, "speeding_risk"), "speeding_risk")
     write_table(res.scored, out)

@@ -41,6 +41,8 @@ SPEEDING_COLUMNS = ["driver", "avg_speed", "speed_std", "max_speed", "speeding_c
 
 @dataclass
 class TaskResult:
+    """Scored drivers and the algorithm comparison of one task."""
+
     scored: DataFrame
     comparison: Comparison
 
@@ -89,6 +91,8 @@ COMBINED_COLUMNS = (
 
 @dataclass
 class TrainingResult:
+    """Paths of the written risk tables and the three task results."""
+
     paths: dict[str, str]
     accident: TaskResult
     fatigue: TaskResult
