@@ -259,3 +259,34 @@ def test_clean_and_quarantine_written_in_one_pass(spark, alarms, tmp_path):
     only_good = alarms.filter("driver = '102'")
     paths = write_clean_and_quarantine(only_good, str(tmp_path / "good_only"))
     assert spark.read.parquet(paths["invalid_alarms"]).count() == 0
+
+
+def test_sources_and_sinks_round_trip(spark, tmp_path):
+    from fleetrisk.sources.tables import (
+        COMPARISON_SCHEMA,
+        read_comparison,
+        read_optional,
+        stringify,
+        union_parts,
+        write_comparison,
+        write_table,
+    )
+
+    rows = [("accident", "random_forest", 0.571, True), ("accident", "neural_network", 0.47, False)]
+    cmp = spark.createDataFrame(rows, COMPARISON_SCHEMA)
+    path = str(tmp_path / "comparison")
+    write_comparison(cmp, path)
+    assert sorted(tuple(r) for r in read_comparison(spark, path).collect()) == sorted(rows)
+    assert len([p for p in (tmp_path / "comparison").iterdir() if p.name.endswith(".csv")]) == 1
+
+    missing = read_optional(spark, str(tmp_path / "absent"), COMPARISON_SCHEMA)
+    assert missing.count() == 0 and missing.schema == COMPARISON_SCHEMA
+    write_table(cmp, str(tmp_path / "present"))
+    assert read_optional(spark, str(tmp_path / "present"), COMPARISON_SCHEMA).count() == 2
+
+    a = spark.createDataFrame([(1, "x")], "id long, a string")
+    b = spark.createDataFrame([("y", 2, "z")], "b string, id long, a string")
+    stacked = union_parts(a, b)
+    assert sorted(tuple(r) for r in stacked.collect()) == [(1, "x", None), (2, "z", "y")]
+    text = stringify(a.withColumn("n", F.lit(None).cast("double")), null_token="nan").first()
+    assert tuple(text) == ("1", "x", "nan")
