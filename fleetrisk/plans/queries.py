@@ -310,13 +310,29 @@ def driver_summary_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Min and max of the summary features and of each type count (absent type as 0)."""
+    """Min and max of the summary features and of each type count (absent type as 0).
+
+    Type ranges come from the long-form (driver, type) counts: a type's
+    minimum is 0 when some clean driver lacks it. No type list is collected
+    and no wide pivot is built, so the job scales with the number of types.
+    """
     alarms = clean_alarm_rows(spark, data_dir)
-    types = observed_alarm_types(alarms)
-    summary = driver_summary(alarms, clean_accident_rows(spark, data_dir), types)
-    cols = {c: c for c in ["total_alarms", "severity_score", "speed_mean", "speed_std"]}
-    cols.update({TYPE_FEATURE_PREFIX + t: n for t, n in alarm_type_columns(types).items()})
-    return column_ranges(summary, cols)
+    summary = driver_summary(alarms, clean_accident_rows(spark, data_dir))
+    base = column_ranges(summary, {c: c for c in ["total_alarms", "severity_score", "speed_mean", "speed_std"]})
+    drivers = summary.agg(F.count(F.lit(1)).alias("_drivers")).withColumn("_k", F.lit(0))
+    per_type = (
+        driver_type_counts(alarms)
+        .groupBy("alarm_type")
+        .agg(F.count(F.lit(1)).alias("_with"), F.min("count").alias("_mn"), F.max("count").alias("_mx"))
+        .withColumn("_k", F.lit(0))
+        .join(F.broadcast(drivers), "_k")
+    )
+    types = per_type.select(
+        F.concat(F.lit(TYPE_FEATURE_PREFIX), "alarm_type").alias("feature"),
+        F.when(F.col("_with") < F.col("_drivers"), F.lit(0)).otherwise(F.col("_mn")).cast("double").alias("min"),
+        F.col("_mx").cast("double").alias("max"),
+    )
+    return base.unionByName(types)
 
 
 def ml_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
