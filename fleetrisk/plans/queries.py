@@ -25,7 +25,6 @@ from fleetrisk.operators.features import (
     SPEED_STAT_COLUMNS,
     SUMMARY_COLUMNS,
     TYPE_FEATURE_PREFIX,
-    alarm_type_columns,
     alarm_type_frequency,
     alarm_type_pivot,
     column_ranges,
