@@ -274,3 +274,34 @@ def column_ranges(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         for i, name in enumerate(columns)
     ]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def longest_day_runs(days: DataFrame, key: str = "driver", day: str = "day") -> DataFrame:
+    """Per key, the longest run of consecutive calendar days in ``days``.
+
+    ``days`` holds (key, day) rows, repeats allowed. Repeats are removed by a
+    partially aggregated distinct first, so a key holding a large share of
+    the input reaches the window as at most one row per calendar day. Within
+    a key, subtracting a day's rank from the day gives one island date per
+    run of consecutive days; the run grouping and the final per-key choice
+    reuse the window's partitioning by key (no further shuffle). Ties on
+    length go to the earliest run. Returns key, ``longest_run_days``,
+    ``run_start``, ``run_end`` and ``active_days`` (distinct days).
+    """
+    from pyspark.sql import Window
+
+    distinct_days = days.select(key, day).filter(F.col(key).isNotNull() & F.col(day).isNotNull()).distinct()
+    ranked = distinct_days.withColumn(
+        "_island", F.date_sub(F.col(day), F.row_number().over(Window.partitionBy(key).orderBy(day)))
+    )
+    runs = ranked.groupBy(key, "_island").agg(
+        F.count(F.lit(1)).cast("int").alias("_len"), F.min(day).alias("_start"), F.max(day).alias("_end")
+    )
+    best = F.min_by(F.struct("_len", "_start", "_end"), F.struct(-F.col("_len"), F.col("_start")))
+    return runs.groupBy(key).agg(best.alias("_b"), F.sum("_len").cast("int").alias("active_days")).select(
+        key,
+        F.col("_b._len").alias("longest_run_days"),
+        F.col("_b._start").alias("run_start"),
+        F.col("_b._end").alias("run_end"),
+        "active_days",
+    )

@@ -278,6 +278,26 @@ def vehicle_alarm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_offender_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver, the longest run of consecutive days with a fatigue or speeding alarm.
+
+    A driver who trips these alarms day after day is a coaching priority even
+    when the total count is moderate. Days are calendar dates of the alarm
+    start time; alarms without a readable start time are left out, and
+    drivers with no such alarm do not appear.
+    """
+    from fleetrisk.functions.flags import FATIGUE_PATTERN, SPEEDING_PATTERN, keyword_flag
+    from fleetrisk.functions.parse import DAY_FIRST_MINUTES, ISO_SECONDS, parse_time
+    from fleetrisk.operators.features import longest_day_runs
+
+    alarms = clean_alarm_rows(spark, data_dir)
+    flagged = keyword_flag("alarm_type", SPEEDING_PATTERN) | keyword_flag("alarm_type", FATIGUE_PATTERN)
+    days = alarms.filter(flagged).select(
+        "driver", F.to_date(parse_time("alarm_start_time", [ISO_SECONDS, DAY_FIRST_MINUTES])).alias("day")
+    )
+    return longest_day_runs(days)
+
+
 def route_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms and distinct drivers per trimmed route and hour of the alarm start time.
 

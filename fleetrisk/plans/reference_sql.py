@@ -194,6 +194,15 @@ SELECT {_strip('vehicle_no')} AS vehicle_no, count(*) AS alarms, count(DISTINCT
        count(*) FILTER (WHERE regexp_matches(lower(alarm_type), 'speed')) AS speeding_alarms,
        count(*) FILTER (WHERE regexp_matches(lower(alarm_type), 'fatigue|yawn')) AS fatigue_alarms
 FROM clean WHERE vehicle_no IS NOT NULL GROUP BY 1""",
+    "repeat_offender_streaks": f"""WITH {CLEAN_ALARMS},
+d AS (SELECT DISTINCT driver, CAST({_start_time('alarm_start_time')} AS DATE) AS day FROM clean
+      WHERE regexp_matches(lower(alarm_type), 'speed') OR regexp_matches(lower(alarm_type), 'fatigue|yawn')),
+r AS (SELECT driver, day, day - CAST(row_number() OVER (PARTITION BY driver ORDER BY day) AS INTEGER) AS island
+      FROM d WHERE day IS NOT NULL),
+runs AS (SELECT driver, CAST(count(*) AS INTEGER) AS len, min(day) AS s, max(day) AS e FROM r GROUP BY driver, island)
+SELECT driver, CAST(arg_min(len, (-len, s)) AS INTEGER) AS longest_run_days, arg_min(s, (-len, s)) AS run_start,
+       arg_min(e, (-len, s)) AS run_end, CAST(sum(len) AS INTEGER) AS active_days
+FROM runs GROUP BY driver""",
     "route_hour_profile": f"""WITH {CLEAN_ALARMS},
 x AS (SELECT {_strip('operation_line')} AS route, hour({_start_time('alarm_start_time')}) AS hour, driver FROM clean)
 SELECT route, CAST(hour AS INTEGER) AS hour, count(*) AS alarms, count(DISTINCT driver) AS drivers

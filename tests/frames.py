@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -36,6 +37,9 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        # DuckDB hands DATE columns to pandas as midnight timestamps.
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 

@@ -19,6 +19,7 @@ from fleetrisk.operators.cleaning import clean_accidents, clean_alarms, invalid_
 from fleetrisk.operators.evaluation import balanced_weights, flag_best, holdout_quotas, roc_auc, stratified_split
 from fleetrisk.operators.features import (
     driver_summary,
+    longest_day_runs,
     fatigue_features,
     flag_accidents,
     speeding_features,
@@ -290,3 +291,25 @@ def test_sources_and_sinks_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in stacked.collect()) == [(1, "x", None), (2, "z", "y")]
     text = stringify(a.withColumn("n", F.lit(None).cast("double")), null_token="nan").first()
     assert tuple(text) == ("1", "x", "nan")
+
+
+def test_longest_day_runs_across_repeats_gaps_and_ties(spark):
+    import datetime as dt
+
+    d = dt.date
+    rows = [
+        # A: 30 Jan to 2 Feb crosses a month end (4 days, one day repeated), then 2 days.
+        ("A", d(2025, 1, 30)), ("A", d(2025, 1, 31)), ("A", d(2025, 1, 31)),
+        ("A", d(2025, 2, 1)), ("A", d(2025, 2, 2)), ("A", d(2025, 2, 10)), ("A", d(2025, 2, 11)),
+        # B: two runs of 2 days; the earlier one wins the tie.
+        ("B", d(2025, 3, 5)), ("B", d(2025, 3, 6)), ("B", d(2025, 3, 1)), ("B", d(2025, 3, 2)),
+        # C: one day; null keys and days are left out.
+        ("C", d(2025, 3, 9)), ("C", None), (None, d(2025, 3, 9)),
+    ]
+    days = spark.createDataFrame(rows, "driver string, day date")
+    got = {r.driver: tuple(r)[1:] for r in longest_day_runs(days).collect()}
+    assert got == {
+        "A": (4, d(2025, 1, 30), d(2025, 2, 2), 6),
+        "B": (2, d(2025, 3, 1), d(2025, 3, 2), 4),
+        "C": (1, d(2025, 3, 9), d(2025, 3, 9), 1),
+    }

@@ -53,6 +53,7 @@ QUERY_FUNCTIONS = {
     "balanced_class_weights": q.balanced_class_weights,
     "vehicle_alarm_counts": q.vehicle_alarm_counts,
     "route_hour_profile": q.route_hour_profile,
+    "repeat_offender_streaks": q.repeat_offender_streaks,
 }
 
 ORDERED = {"alarm_type_frequency", "distinct_alarm_types", "distinct_routes", "top_alarm_drivers", "top_drivers_filtered"}
