@@ -21,7 +21,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 BUCKETS = 1 << 16
 
 #: Documents whose mean log ratio lies under this are rejected.
-THRESHOLD = -0.1
+THRESHOLD = -0.3
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -73,12 +73,13 @@ def bucket(gram: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(gram), F.lit(buckets)).cast("int")
 
 
-def log_ratios(docs: DataFrame, labels: DataFrame, n: int = 1, max_trusted: int = 50_000, buckets: int = BUCKETS) -> list[float]:
+def log_ratios(docs: DataFrame, labels: DataFrame, n: int = 1, max_trusted: int = 50_000, prior: float = 20.0, buckets: int = BUCKETS) -> list[float]:
     """For each bucket the log of its share among trusted n-grams over its share in the corpus.
 
     Trusted are documents labelled ``quality = 1``, at most ``max_trusted`` of them, taken in
     the order of a hash of their ids; that bound also makes the broadcast of their ids safe.
-    The corpus counts cover every document.
+    The corpus counts cover every document. ``prior`` n-grams of the usual mix are added to each
+    bucket, so that words seen only a few times, as all are in a small corpus, tell little.
     """
     good = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("id")).distinct()
     good = good.orderBy(F.xxhash64("id"), "id").limit(max_trusted).withColumn("trusted", F.lit(1))
@@ -87,12 +88,12 @@ def log_ratios(docs: DataFrame, labels: DataFrame, n: int = 1, max_trusted: int
     grams = flagged.select("trusted", bucket(F.col("gram"), buckets).alias("bucket"))
     with shuffles_freed(docs.sparkSession):
         counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good")).collect()
-    raw, trusted = [1] * buckets, [1] * buckets
+    ratios = [0.0] * buckets
+    usual = sum(r.good for r in counts) / max(1, sum(r.raw for r in counts))
     for row in counts:  # one row a bucket
-        raw[row.bucket] += row.raw
-        trusted[row.bucket] += row.good
-    shift = math.log(sum(raw) / sum(trusted))
-    return [math.log(t / r) + shift for t, r in zip(trusted, raw)]
+        if usual:
+            ratios[row.bucket] = math.log((row.good + prior * usual) / (row.raw + prior) / usual)
+    return ratios
 
 
 def quality_columns(ratios: list[float], n: int = 1, threshold: float = THRESHOLD) -> Column:
