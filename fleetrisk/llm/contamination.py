@@ -8,6 +8,8 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ NUMBER = r"(?<![\p{L}\p{N}])\p{N}+(?:[.,:/]\p{N}+)*"
 UNIT = r"(<num>\S+)\s*(km|cm|mm|m|miles?|kg|mg|g|lbs?|l|ml|hours?|hrs?|minutes?|mins?|seconds?|days?|weeks?|years?|dollars?|euros?|cents?|percent|[%$€£])(?![\p{L}\p{N}])"
 NAME = r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)(?![\p{L}\p{N}])"
 
-#: Bits of the filter of rare benchmark words, in arrays of 64; its size is fixed.
+#: Bits of the filter of rare benchmark word pairs, in arrays of 64; its size is fixed.
 FILTER_BITS = 1 << 20
 
 
@@ -38,46 +40,59 @@ def placeholder(word: Column) -> Column:
     return F.when(word.startswith("<"), F.substring_index(word, ">", 1)).otherwise(word)
 
 
-def windows(found: Column) -> Column:
-    """``hash, at, values, anchor`` of each window; windows of mostly values are left out.
+def pair(found: Column, word: Column, k: Column) -> Column:
+    """Key of word ``k`` (counted from 0) and the next one."""
+    return F.xxhash64(word, F.get(found, k + 1))
 
-    ``anchor`` is the longest plain word of the window, a word that few documents have.
-    """
+
+def anchor(part: Column) -> Column:
+    """Key of the longest two neighbours of only letters in a window; null if it has none."""
+
+    def rated(w: Column, k: Column) -> Column:
+        after = F.get(part, k + 1)
+        key = F.when(F.concat(w, after).rlike(r"^\p{L}+$"), pair(part, w, k))
+        return F.struct(F.when(key.isNotNull(), F.length(w) + F.length(after)).alias("n"), key.alias("key"))
+
+    return F.array_max(F.transform(part, rated))["key"]
+
+
+def hashes(found: Column) -> Column:
+    """``hash`` of the template and place ``at`` (from 1) of each window of a document."""
 
     def of(types: Column) -> Column:
-        def window(i: Column) -> Column:
-            part = F.slice(found, i, F.lit(WINDOW))
-            plain_words = F.filter(part, lambda w: ~w.startswith("<"))
-            longest = F.array_max(F.transform(plain_words, lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))["w"]
-            return F.struct(
-                F.xxhash64(F.slice(types, i, F.lit(WINDOW))).alias("hash"),
-                i.alias("at"),
-                F.filter(part, lambda w: w.startswith("<")).alias("values"),
-                longest.alias("anchor"),
-            )
-
-        every = F.transform(F.sequence(F.lit(1), F.size(found) - (WINDOW - 1)), window)
-        return F.filter(every, lambda x: F.size(x["values"]) * 2 <= WINDOW)
-
-    none = F.array().cast("array<struct<hash:bigint,at:int,values:array<string>,anchor:string>>")
+        return F.transform(F.sequence(F.lit(1), F.size(types) - (WINDOW - 1)), lambda i: F.struct(F.xxhash64(F.slice(types, i, F.lit(WINDOW))).alias("hash"), i.alias("at")))
+
+    none = F.array().cast("array<struct<hash:bigint,at:int>>")
     return F.when(F.size(found) < WINDOW, none).otherwise(let(F.transform(found, placeholder), of))
 
 
-def anchor_filter(items: DataFrame) -> Column:
-    """A test of a word: may it be an anchor of a benchmark window? Never wrong when it says no.
+def values(part: Column) -> Column:
+    return F.filter(part, lambda w: w.startswith("<"))
+
+
+def spots(key: Column) -> list[Column]:
+    """The two bits of the filter that stand for a key."""
+    return [F.pmod(key, F.lit(FILTER_BITS)), F.pmod(F.shiftright(key, 24), F.lit(FILTER_BITS))]
+
 
-    The filter is a bitmap of a fixed size, whatever the size of the benchmark.
+def key_filter(items: DataFrame, column: str) -> Callable[[Column], Column]:
+    """A test of a key: may ``column`` of a benchmark window have it? Never wrong when it says no.
+
+    The filter is a Bloom filter of a fixed size, whatever the size of the benchmark.
     """
-    spot = F.pmod(F.xxhash64("anchor"), F.lit(FILTER_BITS))
-    bits = items.select(F.floor(spot / 64).cast("int").alias("row"), F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int")).alias("bit"))
+    spot = F.col("spot")
+    bits = items.select(F.explode(F.array(*spots(F.col(column)))).alias("spot")).select(F.floor(spot / 64).cast("int").alias("row"), F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int")).alias("bit"))
     rows = {r["row"]: r["bits"] for r in bits.groupBy("row").agg(F.bit_or("bit").alias("bits")).collect()}
     bitmap = F.split(F.lit(",".join(str(rows.get(k, 0)) for k in range(FILTER_BITS // 64))), ",").cast("array<bigint>")
 
-    def may_be(word: Column) -> Column:
-        at = F.pmod(F.xxhash64(word), F.lit(FILTER_BITS))
+    def is_set(at: Column) -> Column:
         row = F.get(bitmap, F.shiftright(at, 6).cast("int"))
         return F.call_function("shiftright", row, at.bitwiseAND(F.lit(63)).cast("int")).bitwiseAND(F.lit(1)) == 1
 
+    def may_be(key: Column) -> Column:
+        one, two = spots(key)
+        return is_set(one) & is_set(two)
+
     return may_be
 
 
@@ -88,23 +103,28 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> D
     to single values there; ``changed`` tells that some value differs. Null texts match nothing.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    items = benchmark.select("item_id", F.explode(let(template_words(text), windows)).alias("w")).select("item_id", "w.*")
-    items = saved(items.distinct(), "benchmark-windows")
+    part = F.slice("found", F.col("w.at"), F.lit(WINDOW))
+    items = benchmark.select("item_id", template_words(text).alias("found")).select("item_id", "found", F.explode(hashes(F.col("found"))).alias("w"))
+    items = items.select("item_id", "w.hash", let(part, anchor).alias("anchor"), values(part).alias("theirs"))
+    items = saved(items.where(F.col("anchor").isNotNull() & (F.size("theirs") * 2 <= WINDOW)).distinct(), "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.count_distinct("hash").alias("n_windows"))
-    may_be = anchor_filter(items)
-
-    worded = plain(docs).select("id", template_words(F.col("text")).alias("found"))
-    likely = saved(worded.where(F.exists("found", may_be)), "likely-leaks")
-    held = likely.select("id", F.explode(windows(F.col("found"))).alias("w")).select("id", F.col("w.hash").alias("hash"), F.col("w.values").alias("ours"))
-    matched = held.join(items.select("item_id", "hash", F.col("values").alias("theirs")), "hash")
+    may_be, may_match = key_filter(items, "anchor"), key_filter(items, "hash")
+
+    # Templates are made only for documents with an anchor: neighbours of letters are neighbours in the raw text too.
+    raw_pairs = let(F.split(F.lower("text"), r"[^\p{L}]+"), lambda found: F.transform(found, lambda w, k: pair(found, w, k)))
+    likely = plain(docs).where(F.exists(raw_pairs, may_be))
+    likely = saved(likely.select("id", template_words(F.col("text")).alias("found")), "likely-leaks")
+    held = likely.select("id", "found", F.explode(F.filter(hashes(F.col("found")), lambda w: may_match(w["hash"]))).alias("w"))
+    held = held.select("id", "w.hash", values(part).alias("ours"))
+    matched = held.join(items.select("item_id", "hash", "theirs"), "hash")
     pairs = matched.groupBy("id", "item_id").agg(
         F.count_distinct("hash").alias("n"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("theirs", "ours")))).alias("values")
     )
-    part = F.col("n") / F.col("n_windows")
+    held_share = F.col("n") / F.col("n_windows")
     consistent = F.size("values") == F.size(F.array_distinct(F.col("values.theirs")))
-    found = pairs.join(sizes, pairs["item_id"].eqNullSafe(sizes["item_id"])).drop(sizes["item_id"]).where((part >= share) & consistent)
+    found = pairs.join(sizes, pairs["item_id"].eqNullSafe(sizes["item_id"])).drop(sizes["item_id"]).where((held_share >= share) & consistent)
     changed = F.exists("values", lambda v: v["theirs"] != v["ours"])
-    return found.select("id", "item_id", part.alias("share"), F.size("values").alias("n_values"), changed.alias("changed"))
+    return found.select("id", "item_id", held_share.alias("share"), F.size("values").alias("n_values"), changed.alias("changed"))
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
