@@ -49,7 +49,7 @@ def repeated_passages(docs: DataFrame, k: int = 35) -> DataFrame:
     """Blocks of single-spaced texts in which ``marks`` flags the first byte of each word on a repeated path."""
     text = blocks(docs, prepare=single_spaced)
     n_buckets = buckets_for(text, 0.2)
-    twice = seen_elsewhere(text, lambda b: np.unique(edges(b, k)[1]), n_buckets, earlier_only=False, passes=2)
+    twice = seen_elsewhere(text, lambda b: edges(b, k)[1], n_buckets, earlier_only=False, passes=2)
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, row in Block.all(batches):

@@ -121,10 +121,15 @@ def buckets_for(blocks: DataFrame, keys_per_byte: float, bucket_keys: int = 4 <<
     return max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(size * keys_per_byte / bucket_keys) + 1)
 
 
+def edge(bucket: int, n_buckets: int) -> np.uint64:
+    """The smallest key of a bucket."""
+    return np.uint64(-(-(bucket << 32) // n_buckets) << 32)
+
+
 def bounds(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     """Where each bucket begins in sorted keys."""
-    edges = [-(-(k << 32) // n_buckets) << 32 for k in range(n_buckets)]
-    return np.append(np.searchsorted(keys, np.array(edges, np.uint64)), len(keys))
+    edges = np.array([edge(k, n_buckets) for k in range(n_buckets)], np.uint64)
+    return np.append(np.searchsorted(keys, edges), len(keys))
 
 
 def seen_elsewhere(
@@ -132,7 +137,7 @@ def seen_elsewhere(
 ) -> DataFrame:
     """For each block and bucket a bit a key: does another block hold it? ``block, bucket, bits``.
 
-    ``keys`` gives the sorted distinct keys of a block. With ``earlier_only`` only blocks of
+    ``keys`` gives the keys of a block; answers follow its sorted distinct keys. With ``earlier_only`` only blocks of
     smaller ids count. The buckets are worked off in ``passes`` groups, which divides the disk
     needed at a time. With ``short`` only half of each key is sent: a few keys are
     then taken for repeated that are not, so an exact search has to follow.
@@ -142,6 +147,11 @@ def seen_elsewhere(
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, _ in Block.all(batches):
                 found = keys(block)
+                if first:
+                    found = found[found >= edge(first, n_buckets)]
+                if last < n_buckets:
+                    found = found[found < edge(last, n_buckets)]
+                found = np.unique(found)
                 at = bounds(found, n_buckets)
                 full = [b for b in range(first, last) if at[b] < at[b + 1]]
                 sendable = found.astype(np.uint32) if short else found

@@ -52,7 +52,7 @@ def repeated_strings(docs: DataFrame, width: int = 50, passes: int = 4) -> DataF
     """
     text = blocks(docs)
     few = buckets_for(text, len(COVER) / PERIOD)
-    sampled = seen_elsewhere(text, lambda b: np.unique(picked(b, width)[1]), few, earlier_only=False, short=True)
+    sampled = seen_elsewhere(text, lambda b: picked(b, width)[1], few, earlier_only=False, short=True)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, row in Block.all(batches):
@@ -71,7 +71,7 @@ def repeated_strings(docs: DataFrame, width: int = 50, passes: int = 4) -> DataF
 
     text = saved(with_answers(text, sampled).mapInArrow(marked, BLOCK), "marked-blocks")
     many = buckets_for(text, 0.5)
-    earlier = seen_elsewhere(text, lambda b: np.unique(candidates(b, width)[1]), many, earlier_only=True, passes=passes)
+    earlier = seen_elsewhere(text, lambda b: candidates(b, width)[1], many, earlier_only=True, passes=passes)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, row in Block.all(batches):
