@@ -39,11 +39,6 @@ def normalize_headers(df: DataFrame, aliases: dict[str, str] = HEADER_ALIASES) -
     return df.toDF(*names)
 
 
-def drop_empty_rows(df: DataFrame) -> DataFrame:
-    """Drop rows in which every column is null."""
-    return df.dropna(how="all")
-
-
 def _require(df: DataFrame, column: str, table: str) -> None:
     if column not in df.columns:
         raise ValueError(f"{table} has no '{column}' column; found {df.columns}")
@@ -117,19 +112,3 @@ def accident_keys(accidents: DataFrame, key: str = "driver") -> DataFrame:
         .filter(is_usable_normalized("driver"))
         .distinct()
     )
-
-
-def project(df: DataFrame, keep: list[str] | None = None, rename: dict[str, str] | None = None,
-            drop: list[str] | None = None) -> DataFrame:
-    """Select ``keep`` (all columns by default), rename, then drop columns."""
-    out = df.select(*keep) if keep else df
-    if rename:
-        out = out.withColumnsRenamed(rename)
-    if drop:
-        out = out.drop(*drop)
-    return out
-
-
-def fill_zero(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Missing values of the given feature columns become 0."""
-    return df.fillna(0, subset=columns)

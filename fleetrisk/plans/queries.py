@@ -45,6 +45,7 @@ from fleetrisk.sources.tables import (
     merged_alarm_exports,
     read_input,
     read_table,
+    table_path,
     table_shape,
     write_table,
 )
@@ -128,9 +129,9 @@ def raw_alarm_preview(spark: SparkSession, data_dir: str, n: int = 1000) -> Data
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts of each input table."""
+    """Row and column counts of each input table, as stored."""
     names = ["alarm_log", "alarm_late_export", "accident_register", "model_evaluations"]
-    parts = [table_shape(read_input(spark, data_dir, n), n) for n in names]
+    parts = [table_shape(read_table(spark, table_path(data_dir, n)), n) for n in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -406,52 +407,57 @@ def top_alarm_drivers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 # ---------------------------------------------------------------- dashboard
 
 
-def filtered_driver_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drivers passing the dashboard filters at their defaults (every clean driver)."""
-    return filtered_rows(spark, data_dir)
+def filtered_driver_view(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Drivers passing the dashboard filters; with the defaults every clean driver.
+
+    This query and the others on filtered drivers take ``lo`` and ``hi``
+    (bounds of the alarm count), ``accident`` (``all``, ``with`` or
+    ``without``) and ``routes``, as ``filter_drivers`` describes them.
+    """
+    return filtered_rows(spark, data_dir, **filters)
 
 
-def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_kpis(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Drivers, drivers with an accident and mean alarms of the filtered fleet, in one row."""
     from fleetrisk.plans.report import fleet_kpis as kpis
 
-    return kpis(filtered_rows(spark, data_dir))
+    return kpis(filtered_rows(spark, data_dir, **filters))
 
 
 def top_drivers_filtered(
-    spark: SparkSession, data_dir: str, by: str = "total_alarms", n: int = 10
+    spark: SparkSession, data_dir: str, by: str = "total_alarms", n: int = 10, **filters
 ) -> DataFrame:
     """Top filtered drivers by alarm count or average speed."""
     from fleetrisk.plans.report import top_drivers
 
-    return top_drivers(filtered_rows(spark, data_dir), by, n)
+    return top_drivers(filtered_rows(spark, data_dir, **filters), by, n)
 
 
-def speed_vs_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_vs_alarms(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Average speed against alarm count per filtered driver with a parsed speed."""
     from fleetrisk.plans.report import speed_vs_alarms as scatter
 
-    return scatter(filtered_rows(spark, data_dir))
+    return scatter(filtered_rows(spark, data_dir, **filters))
 
 
-def total_alarms_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_alarms_histogram(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Thirty-bin histogram of alarms per filtered driver."""
-    return dist.histogram(materialize(filtered_rows(spark, data_dir)), "total_alarms")
+    return dist.histogram(materialize(filtered_rows(spark, data_dir, **filters)), "total_alarms")
 
 
-def total_alarms_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_alarms_density(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Gaussian density of alarms per filtered driver on 200 points."""
-    return dist.kde(materialize(filtered_rows(spark, data_dir)), "total_alarms", points=200)
+    return dist.kde(materialize(filtered_rows(spark, data_dir, **filters)), "total_alarms", points=200)
 
 
-def alarms_by_accident_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarms_by_accident_box_stats(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Box-plot numbers of alarms per driver, with and without an accident."""
-    return dist.box_stats(materialize(filtered_rows(spark, data_dir)), "total_alarms", by=["has_accident"])
+    return dist.box_stats(materialize(filtered_rows(spark, data_dir, **filters)), "total_alarms", by=["has_accident"])
 
 
-def alarms_by_accident_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarms_by_accident_outliers(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Drivers beyond the whiskers of their accident group."""
-    rows = materialize(filtered_rows(spark, data_dir))
+    rows = materialize(filtered_rows(spark, data_dir, **filters))
     box = dist.box_stats(rows, "total_alarms", by=["has_accident"])
     return dist.box_outliers(
         rows, "total_alarms", box, by=["has_accident"], keep=["driver", "has_accident"]

@@ -1,7 +1,7 @@
 """Declared schemas, readers and writers of the fleet tables.
 
-Inputs are read with declared schemas so that a missing or retyped column
-fails at the scan instead of deep inside a job. Outputs are Parquet folders
+Inputs are checked against declared schemas when they are read, so that a
+missing column fails at once instead of deep inside a job. Outputs are Parquet folders
 written with overwrite, so a rerun replaces the earlier version.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetrisk.operators.cleaning import normalize_headers
+
 S, L, TS = T.StringType(), T.LongType(), T.TimestampNTZType()
 
 
@@ -113,8 +115,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known input tables with its declared schema."""
-    return read_table(spark, table_path(data_dir, name), SCHEMAS.get(name))
+    """One of the known input tables, with the declared columns and types.
+
+    The file's own column names are trimmed and lower-cased first. A declared
+    column that the file lacks, or a name that occurs twice, is an error;
+    columns beyond the declared ones are left out.
+    """
+    stored = normalize_headers(read_table(spark, table_path(data_dir, name)))
+    declared = SCHEMAS[name].fields
+    missing = [f.name for f in declared if f.name not in stored.columns]
+    if missing:
+        raise ValueError(f"{name} has no column {', '.join(missing)}; found {stored.columns}")
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared])
 
 
 def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
