@@ -1,55 +1 @@
 """Column expressions shared by every job."""
-
-from fleetrisk.functions.keys import (
-    WHITESPACE_CLASS,
-    invalid_key_reason,
-    is_usable_key,
-    is_usable_normalized,
-    normalize_id,
-    strip_whitespace,
-)
-from fleetrisk.functions.parse import (
-    DAY_FIRST_MINUTES,
-    ISO_SECONDS,
-    event_hour,
-    parse_time,
-    to_number,
-)
-from fleetrisk.functions.flags import (
-    FATIGUE_PATTERN,
-    SEVERITY_WEIGHTS,
-    SPEEDING_PATTERN,
-    keyword_flag,
-    night_flag,
-    numeric_driver_id,
-    overall_risk_index,
-    risk_band,
-    route_count,
-    severity_weight,
-    threshold_label,
-)
-
-__all__ = [
-    "WHITESPACE_CLASS",
-    "invalid_key_reason",
-    "is_usable_key",
-    "is_usable_normalized",
-    "normalize_id",
-    "strip_whitespace",
-    "DAY_FIRST_MINUTES",
-    "ISO_SECONDS",
-    "event_hour",
-    "parse_time",
-    "to_number",
-    "FATIGUE_PATTERN",
-    "SEVERITY_WEIGHTS",
-    "SPEEDING_PATTERN",
-    "keyword_flag",
-    "night_flag",
-    "numeric_driver_id",
-    "overall_risk_index",
-    "risk_band",
-    "route_count",
-    "severity_weight",
-    "threshold_label",
-]

@@ -127,11 +127,6 @@ def driver_features(alarms: DataFrame, types: Sequence[str] | None = None) -> Da
     return parsed_alarms(alarms).groupBy("driver").agg(*feature_aggregates(types))
 
 
-def alarm_counts(alarms: DataFrame) -> DataFrame:
-    """``total_alarms`` per driver; repeated alarms count each time."""
-    return alarms.groupBy("driver").agg(F.count(F.lit(1)).alias("total_alarms"))
-
-
 def alarm_type_frequency(alarms: DataFrame) -> DataFrame:
     """Alarms per exact non-null type, most frequent first, ties by type."""
     return (
@@ -142,31 +137,6 @@ def alarm_type_frequency(alarms: DataFrame) -> DataFrame:
     )
 
 
-def average_speed(alarms: DataFrame) -> DataFrame:
-    """Mean parsed speed per driver; null when no speed parses."""
-    return driver_features(alarms).select("driver", "avg_speed")
-
-
-def speed_stats(alarms: DataFrame) -> DataFrame:
-    """Mean, sample spread, max and min of parsed speeds; undefined values are 0."""
-    return driver_features(alarms).select("driver", *SPEED_STAT_COLUMNS)
-
-
-def driver_routes(alarms: DataFrame) -> DataFrame:
-    """Distinct non-null routes per driver, code-point sorted, joined by ``', '``."""
-    return driver_features(alarms).select("driver", "routes")
-
-
-def severity_score(alarms: DataFrame) -> DataFrame:
-    """Sum of exact-text type weights per driver (0 when all types are null)."""
-    return driver_features(alarms).select("driver", "severity_score")
-
-
-def hourly_profile(alarms: DataFrame) -> DataFrame:
-    """24 zero-filled hour-of-day alarm counts per driver from the device report time."""
-    return driver_features(alarms).select("driver", *HOUR_COLUMNS)
-
-
 def driver_type_counts(alarms: DataFrame) -> DataFrame:
     """Long form: one row per observed (driver, non-null type) with its count."""
     return (
@@ -187,9 +157,9 @@ def alarm_type_pivot(alarms: DataFrame, types: Sequence[str] | None = None) -> D
     return alarms.groupBy("driver").agg(*aggs)
 
 
-def fatigue_features(alarms: DataFrame) -> DataFrame:
-    """Mean speed and duration, fatigue alarm count, night share and the fatigue label."""
-    return driver_features(alarms).select(
+def fatigue_features(features: DataFrame) -> DataFrame:
+    """Mean speed and duration, fatigue alarm count, night share and the fatigue label, from ``driver_features``."""
+    return features.select(
         "driver",
         F.col("speed_mean").alias("mean_speed"),
         "mean_duration",
@@ -199,9 +169,9 @@ def fatigue_features(alarms: DataFrame) -> DataFrame:
     )
 
 
-def speeding_features(alarms: DataFrame) -> DataFrame:
-    """Mean, spread and top speed, speeding alarm count and the speeding label."""
-    return driver_features(alarms).select(
+def speeding_features(features: DataFrame) -> DataFrame:
+    """Mean, spread and top speed, speeding alarm count and the speeding label, from ``driver_features``."""
+    return features.select(
         "driver",
         F.col("speed_mean").alias("avg_speed"),
         "speed_std",
@@ -258,9 +228,15 @@ def driver_summary(
     With ``types`` the summary also holds one zero-filled count column per
     alarm type.
     """
-    feats = driver_features(alarms, types)
+    return summary_of(driver_features(alarms, types), accidents, types, fan_out)
+
+
+def summary_of(
+    features: DataFrame, accidents: DataFrame, types: Sequence[str] | None = None, fan_out: bool = False
+) -> DataFrame:
+    """The driver summary from ``driver_features`` that are already computed."""
     type_cols = list(alarm_type_columns(types).values()) if types else []
-    return flag_accidents(feats, accidents, fan_out=fan_out).select(*SUMMARY_COLUMNS, *type_cols)
+    return flag_accidents(features, accidents, fan_out=fan_out).select(*SUMMARY_COLUMNS, *type_cols)
 
 
 def column_ranges(df: DataFrame, columns: dict[str, str]) -> DataFrame:

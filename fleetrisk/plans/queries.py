@@ -1,8 +1,9 @@
 """One entry function per query: ``(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. Queries whose job
-writes tables write them under a new folder of the session's shared output
-root (``spark.checkpoint.dir``) and return the written result.
+writes tables write them to a new folder under ``root``, by default the
+session's shared ``spark.checkpoint.dir``, and return the written result;
+earlier versions stay.
 """
 
 from __future__ import annotations
@@ -36,13 +37,16 @@ from fleetrisk.operators.features import (
     flag_accidents,
     observed_alarm_types,
     speeding_features,
+    summary_of,
 )
 from fleetrisk.operators.filters import filter_drivers, route_pieces
 from fleetrisk.operators.risk import top_n
 from fleetrisk.plans import analysis, training
 from fleetrisk.plans.workspace import materialize, run_folder
 from fleetrisk.sources.tables import (
+    add_to_comparison,
     merged_alarm_exports,
+    read_comparison,
     read_input,
     read_table,
     table_path,
@@ -87,38 +91,38 @@ def filtered_rows(
 # ---------------------------------------------------------------- loads and cleaning
 
 
-def alarm_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarm_export_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Both alarm exports stacked by column name; writes the raw alarm table."""
-    out = os.path.join(run_folder(spark, "raw_alarms"), "raw_alarms")
+    out = os.path.join(run_folder(spark, "raw_alarms", root), "raw_alarms")
     write_table(merged_alarm_exports(spark, data_dir), out)
     return read_table(spark, out)
 
 
-def accident_register_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def accident_register_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The accident register as declared; writes the raw accident table."""
-    out = os.path.join(run_folder(spark, "raw_accidents"), "raw_accidents")
+    out = os.path.join(run_folder(spark, "raw_accidents", root), "raw_accidents")
     write_table(read_input(spark, data_dir, "accident_register"), out)
     return read_table(spark, out)
 
 
-def clean_alarm_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_alarm_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean alarms; writes the clean alarm table."""
-    out = os.path.join(run_folder(spark, "clean_alarms"), "clean_alarms")
+    out = os.path.join(run_folder(spark, "clean_alarms", root), "clean_alarms")
     write_table(clean_alarm_rows(spark, data_dir), out)
     return read_table(spark, out)
 
 
-def clean_accident_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_accident_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Accidents with the normalised driver key; writes the clean accident table."""
-    out = os.path.join(run_folder(spark, "clean_accidents"), "clean_accidents")
+    out = os.path.join(run_folder(spark, "clean_accidents", root), "clean_accidents")
     write_table(clean_accident_rows(spark, data_dir), out)
     return read_table(spark, out)
 
 
-def invalid_alarm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_alarm_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantined alarms with the reason; written beside the clean alarm table in one pass."""
     paths = analysis.write_clean_and_quarantine(
-        raw_alarms(spark, data_dir), os.path.join(run_folder(spark, "alarm_cleaning"), "alarms")
+        raw_alarms(spark, data_dir), os.path.join(run_folder(spark, "alarm_cleaning", root), "alarms")
     )
     return read_table(spark, paths["invalid_alarms"])
 
@@ -205,12 +209,12 @@ def driver_summary_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fatigue_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fatigue model inputs and label per driver."""
-    return fatigue_features(clean_alarm_rows(spark, data_dir))
+    return fatigue_features(driver_features(clean_alarm_rows(spark, data_dir)))
 
 
 def speeding_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeding model inputs and label per driver."""
-    return speeding_features(clean_alarm_rows(spark, data_dir))
+    return speeding_features(driver_features(clean_alarm_rows(spark, data_dir)))
 
 
 def distinct_alarm_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,9 +327,9 @@ def route_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- summary and analysis
 
 
-def driver_summary_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_summary_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The analysis job: writes clean tables, the summary and, with enough drivers, the scored copy."""
-    result = _analysis(spark, data_dir)
+    result = _analysis(spark, data_dir, root)
     return read_table(spark, result.paths["driver_summary"]).select(*SUMMARY_COLUMNS)
 
 
@@ -337,7 +341,7 @@ def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     and no wide pivot is built, so the job scales with the number of types.
     """
     alarms = clean_alarm_rows(spark, data_dir)
-    summary = driver_summary(alarms, clean_accident_rows(spark, data_dir))
+    summary = materialize(driver_features(alarms).select("driver", "total_alarms", "severity_score", "speed_mean", "speed_std"))
     base = column_ranges(summary, {c: c for c in ["total_alarms", "severity_score", "speed_mean", "speed_std"]})
     drivers = summary.agg(F.count(F.lit(1)).alias("_drivers")).withColumn("_k", F.lit(0))
     per_type = (
@@ -528,22 +532,30 @@ def flag_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
 BASELINE_COLUMNS = ["driver", "total_alarms", "has_accident", "risk_score", "risk_category"]
 
 
-def _analysis(spark: SparkSession, data_dir: str) -> analysis.AnalysisResult:
+def _analysis(spark: SparkSession, data_dir: str, root: str | None = None) -> analysis.AnalysisResult:
     return analysis.run_analysis(
         spark,
         raw_alarms(spark, data_dir),
         read_input(spark, data_dir, "accident_register"),
-        run_folder(spark, "analysis"),
+        run_folder(spark, "analysis", root),
     )
 
 
-def baseline_accident_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def _baseline(spark: SparkSession, data_dir: str, root: str | None = None) -> analysis.AnalysisResult:
+    """The analysis job, which must have fitted the forest unless the fleet is too small for one."""
+    result = _analysis(spark, data_dir, root)
+    if result.failure is not None:
+        raise RuntimeError(f"the baseline forest failed; the summary is in {result.paths['driver_summary']}") from result.failure
+    return result
+
+
+def baseline_accident_forest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The analysis job's scored summary copy; empty with 100 drivers or fewer.
 
     The job reports the forest's hold-out accuracy, ROC AUC and importances,
-    and writes the summary even when the fit fails.
+    and writes the summary even when the fit fails; the failure is then raised.
     """
-    result = _analysis(spark, data_dir)
+    result = _baseline(spark, data_dir, root)
     if "driver_summary_scored" not in result.paths:
         schema = "driver string, total_alarms bigint, has_accident int, risk_score double, risk_category string"
         return spark.createDataFrame([], schema)
@@ -552,59 +564,80 @@ def baseline_accident_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances of the baseline forest's features, largest first."""
-    result = _analysis(spark, data_dir)
+    result = _baseline(spark, data_dir)
     rows = result.baseline.importance if result.baseline is not None else []
     df = spark.createDataFrame(rows, "feature string, importance double")
     return df.orderBy(F.desc("importance"), F.asc("feature"))
 
 
-def _training(spark: SparkSession, data_dir: str) -> training.TrainingResult:
-    folder = run_folder(spark, "training")
-    alarms_path = os.path.join(folder, "clean_alarms")
-    summary_path = os.path.join(folder, "driver_summary")
-    write_table(clean_alarm_rows(spark, data_dir), alarms_path)
-    alarms = read_table(spark, alarms_path)
-    write_table(driver_summary(alarms, clean_accident_rows(spark, data_dir)), summary_path)
-    return training.run_training(spark, summary_path, alarms_path, folder)
+def _features(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Write every driver feature in one pass over the alarms; returns the table's path."""
+    return write_table(driver_features(clean_alarm_rows(spark, data_dir)), os.path.join(folder, "driver_features"))
 
 
-def accident_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accident task: best of four, refitted, banded ``risk_score`` per driver; writes the table and its comparison rows."""
-    summary = summary_rows(spark, data_dir).cache()
-    res = training.accident_model(summary)
-    out = os.path.join(run_folder(spark, "accident_risk"), "accident_risk")
-    write_table(res.scored, out)
-    write_table(res.comparison.results, out + "_comparison")
-    return read_table(spark, out)
+def _summary(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Write the driver summary from the features in ``folder``; returns the table's path."""
+    features = read_table(spark, os.path.join(folder, "driver_features"))
+    return write_table(summary_of(features, clean_accident_rows(spark, data_dir)), os.path.join(folder, "driver_summary"))
 
 
-def fatigue_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fatigue task: best of four, refitted, ``fatigue_probability`` per driver; writes the table and its comparison rows."""
-    res = training.fatigue_model(clean_alarm_rows(spark, data_dir))
-    out = os.path.join(run_folder(spark, "fatigue_risk"), "fatigue_risk")
-    write_table(res.scored, out)
-    write_table(res.comparison.results, out + "_comparison")
-    return read_table(spark, out)
+def train_risk_models(spark: SparkSession, data_dir: str, root: str | None = None) -> dict[str, str]:
+    """Run the training job from the input tables; returns the paths of all tables it wrote."""
+    folder = run_folder(spark, "training", root)
+    features = _features(spark, data_dir, folder)
+    summary = _summary(spark, data_dir, folder)
+    paths = training.run_training(spark, summary, features, folder).paths
+    return paths | {"driver_features": features, "driver_summary": summary}
 
 
-def speeding_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Speeding task: best of four, refitted, ``speeding_probability`` per driver; writes the table and its comparison rows."""
-    res = training.speeding_model(clean_alarm_rows(spark, data_dir))
-    out = os.path.join(run_folder(spark, "speeding_risk"), "speeding_risk")
-    write_table(res.scored, out)
-    write_table(res.comparison.results, out + "_comparison")
-    return read_table(spark, out)
+def _write_task(
+    spark: SparkSession, result: training.TaskResult, folder: str, table: str, columns: list[str], comparison: str | None
+) -> DataFrame:
+    """Write a task's scores and its risk table, add its comparison rows; returns all scored columns."""
+    scored = os.path.join(folder, "scored")
+    write_table(result.scored, scored)
+    write_table(read_table(spark, scored).select(*columns), os.path.join(folder, table))
+    add_to_comparison(result.comparison.results, comparison or os.path.join(folder, "model_comparison"))
+    return read_table(spark, scored)
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 12-row comparison of four algorithms on three tasks, read from the written CSV."""
-    from fleetrisk.sources.tables import read_comparison
+def accident_risk_model(
+    spark: SparkSession, data_dir: str, root: str | None = None, comparison: str | None = None
+) -> DataFrame:
+    """Accident task: best of four, refitted, banded ``risk_score`` per driver.
+
+    Like the other two tasks it writes its risk table to a new folder under
+    ``root`` and adds its four rows to the ``comparison`` table, by default one in that folder.
+    """
+    folder = run_folder(spark, "accident_risk", root)
+    _features(spark, data_dir, folder)
+    result = training.accident_model(read_table(spark, _summary(spark, data_dir, folder)))
+    return _write_task(spark, result, folder, "accident_risk", result.scored.columns, comparison)
+
+
+def fatigue_risk_model(
+    spark: SparkSession, data_dir: str, root: str | None = None, comparison: str | None = None
+) -> DataFrame:
+    """Fatigue task: best of four, refitted, ``fatigue_probability`` per driver."""
+    folder = run_folder(spark, "fatigue_risk", root)
+    result = training.fatigue_model(read_table(spark, _features(spark, data_dir, folder)))
+    return _write_task(spark, result, folder, "fatigue_risk", ["driver", "fatigue_probability"], comparison)
+
 
-    res = _training(spark, data_dir)
-    return read_comparison(spark, res.paths["model_comparison"])
+def speeding_risk_model(
+    spark: SparkSession, data_dir: str, root: str | None = None, comparison: str | None = None
+) -> DataFrame:
+    """Speeding task: best of four, refitted, ``speeding_probability`` per driver."""
+    folder = run_folder(spark, "speeding_risk", root)
+    result = training.speeding_model(read_table(spark, _features(spark, data_dir, folder)))
+    return _write_task(spark, result, folder, "speeding_risk", ["driver", "speeding_probability"], comparison)
+
+
+def model_comparison(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The 12-row comparison of four algorithms on three tasks, read from the written CSV."""
+    return read_comparison(spark, train_risk_models(spark, data_dir, root)["model_comparison"])
 
 
-def risk_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_model_training(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The training job; returns the combined risk table."""
-    res = _training(spark, data_dir)
-    return read_table(spark, res.paths["combined_risk"])
+    return read_table(spark, train_risk_models(spark, data_dir, root)["combined_risk"])

@@ -6,25 +6,15 @@ import os
 import time
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.plans import analysis, report, training
 from fleetrisk.plans.workspace import run_folder
-from fleetrisk.sources.tables import read_comparison, read_input, read_table, write_table
+from fleetrisk.sources.tables import read_comparison, read_existing, read_input, read_table, write_table
 
 STAGES = ("analysis", "training", "report")
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = read_table(spark, path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
-
-
 def fleet_risk_run(
     spark: SparkSession,
     data_dir: str,
@@ -54,7 +44,7 @@ def fleet_risk_run(
     def do_training():
         paths = state["analysis"].paths
         res = training.run_training(
-            spark, paths["driver_summary"], paths["clean_alarms"], os.path.join(folder, "training")
+            spark, paths["driver_summary"], paths["driver_features"], os.path.join(folder, "training")
         )
         state["training"] = res
         return "4 algorithms x 3 tasks"
@@ -65,8 +55,8 @@ def fleet_risk_run(
             summary=read_table(spark, a["driver_summary"]),
             alarms=read_table(spark, a["clean_alarms"]).drop("reason"),
             # A missing score table leaves its boards empty instead of failing.
-            accident_risk=_existing(spark, t["accident_risk"]),
-            combined_risk=_existing(spark, t["combined_risk"]),
+            accident_risk=read_existing(spark, t["accident_risk"]),
+            combined_risk=read_existing(spark, t["combined_risk"]),
             comparison=read_comparison(spark, t["model_comparison"]),
         )
         out = os.path.join(folder, "report")

@@ -54,24 +54,27 @@ def accident_model(summary: DataFrame, settings: ModelSettings | None = None) ->
     """Accident risk: best of four on the summary, banded ``risk_score`` per driver."""
     df = summary.select(
         "driver", "total_alarms", "avg_speed", route_count("routes").alias("num_routes"), "has_accident"
-    ).cache()
+    )
     cmp = compare_models(df, ACCIDENT_FEATURES, "has_accident", "accident", settings=settings)
     keep = ["driver", "total_alarms", "avg_speed", "num_routes", "has_accident"]
     scored = add_risk_band(_score_all(cmp, df, ACCIDENT_FEATURES, "risk_score", keep)).drop("prediction")
     return TaskResult(scored, cmp)
 
 
-def fatigue_model(alarms: DataFrame, settings: ModelSettings | None = None) -> TaskResult:
-    """Fatigue risk: best of four on the fatigue features, ``fatigue_probability`` per driver."""
-    df = fatigue_features(alarms).cache()
+def fatigue_model(features: DataFrame, settings: ModelSettings | None = None) -> TaskResult:
+    """Fatigue risk: best of four on the fatigue features, ``fatigue_probability`` per driver.
+
+    ``features`` is the table of ``driver_features``; it is read several times, so write it first.
+    """
+    df = fatigue_features(features)
     cmp = compare_models(df, FATIGUE_FEATURES, "fatigue_risk", "fatigue", settings=settings)
     scored = _score_all(cmp, df, FATIGUE_FEATURES, "fatigue_probability", FATIGUE_COLUMNS).drop("prediction")
     return TaskResult(scored, cmp)
 
 
-def speeding_model(alarms: DataFrame, settings: ModelSettings | None = None) -> TaskResult:
-    """Speeding risk: best of four on the speed features, ``speeding_probability`` per driver."""
-    df = speeding_features(alarms).cache()
+def speeding_model(features: DataFrame, settings: ModelSettings | None = None) -> TaskResult:
+    """Speeding risk: best of four on the speed features, ``speeding_probability`` per driver; input as above."""
+    df = speeding_features(features)
     cmp = compare_models(df, SPEEDING_FEATURES, "speeding_risk", "speeding", settings=settings)
     scored = _score_all(cmp, df, SPEEDING_FEATURES, "speeding_probability", SPEEDING_COLUMNS).drop(
         "prediction"
@@ -101,21 +104,21 @@ class TrainingResult:
 def run_training(
     spark: SparkSession,
     summary_path: str,
-    alarms_path: str,
+    features_path: str,
     out_dir: str,
     settings: ModelSettings | None = None,
 ) -> TrainingResult:
-    """Train the three tasks, write their tables, the combined table and the comparison CSV.
+    """Train the three tasks on the driver summary and driver features, write their tables, the combined table and the comparison CSV.
 
     Fails with a clear error when an input table is missing.
     """
     summary = require_table(spark, summary_path)
-    alarms = require_table(spark, alarms_path)
+    features = require_table(spark, features_path)
     # The three tasks are independent; their fits run concurrently.
     with ThreadPoolExecutor(max_workers=3) as pool:
         acc_f = pool.submit(accident_model, summary, settings)
-        fat_f = pool.submit(fatigue_model, alarms, settings)
-        spd_f = pool.submit(speeding_model, alarms, settings)
+        fat_f = pool.submit(fatigue_model, features, settings)
+        spd_f = pool.submit(speeding_model, features, settings)
         acc, fat, spd = acc_f.result(), fat_f.result(), spd_f.result()
     paths = {
         "accident_risk": os.path.join(out_dir, "accident_risk"),

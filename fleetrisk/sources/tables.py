@@ -144,14 +144,22 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when there is no table yet; any other failure propagates."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def require_table(spark: SparkSession, path: str) -> DataFrame:
     """Parquet scan that fails with a clear error when the table is missing."""
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException as exc:
-        raise FileNotFoundError(f"input table is missing: {path}") from exc
+    found = read_existing(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"input table is missing: {path}")
+    return found
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -178,6 +186,12 @@ def write_comparison(df: DataFrame, path: str) -> str:
     return path
 
 
+def add_to_comparison(df: DataFrame, path: str) -> str:
+    """Add the rows of one task to the comparison at ``path``; rows already there stay."""
+    df.coalesce(1).write.mode("append").option("header", True).csv(path)
+    return path
+
+
 def union_parts(*parts: DataFrame) -> DataFrame:
     """Stack tables by column name; a column missing from a part is null there."""
     out = parts[0]

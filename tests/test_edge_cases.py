@@ -20,6 +20,7 @@ from fleetrisk.operators.evaluation import balanced_weights, flag_best, holdout_
 from fleetrisk.operators.features import (
     driver_summary,
     longest_day_runs,
+    driver_features,
     fatigue_features,
     flag_accidents,
     speeding_features,
@@ -114,10 +115,10 @@ def test_driver_summary_edge_values(alarms, accidents):
 
 def test_fatigue_and_speeding_features(alarms):
     clean = clean_alarms(alarms)
-    f = {r.driver: r for r in fatigue_features(clean).collect()}
+    f = {r.driver: r for r in fatigue_features(driver_features(clean)).collect()}
     assert (f["101"].fatigue_count, f["101"].mean_duration, f["101"].night_share) == (2, 4.0, 0.5)
     assert (f["007"].night_share, f["102"].night_share, f["007"].mean_duration) == (1.0, 0.0, 0.0)
-    s = {r.driver: r for r in speeding_features(clean).collect()}
+    s = {r.driver: r for r in speeding_features(driver_features(clean)).collect()}
     assert (s["101"].speeding_count, s["101"].max_speed, s["007"].avg_speed) == (2, 80.0, 0.0)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from fleetrisk.plans import queries
 from fleetrisk.sources.tables import ALARM_LOG_SCHEMA, read_input
+from fleetrisk.sources.workbooks import column_names
 
 
 def made_up_alarms(spark, folder, **renamed):
@@ -44,3 +45,8 @@ def test_filters_reach_the_dashboard_queries(spark, sf0001):
     assert set(queries.filtered_driver_view(spark, sf0001, **filters).toPandas().driver) == set(chosen.driver)
     bins = queries.total_alarms_histogram(spark, sf0001, **filters).toPandas()
     assert bins["count"].sum() == len(chosen)
+
+
+def test_blank_and_repeated_headers_keep_their_columns():
+    assert column_names(["id", None, "id", " ", "id_2", "column_2"]) == ["id", "column_2_2", "id_3", "column_4", "id_2", "column_2"]
+    assert column_names([]) == []

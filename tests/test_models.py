@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetrisk.operators.evaluation import MODEL_ORDER
+from fleetrisk.operators.features import driver_features
 from fleetrisk.plans import queries as q
 from fleetrisk.plans import training
+from fleetrisk.plans.report import Filters, dashboard_report
+from fleetrisk.sources.tables import COMPARISON_SCHEMA, add_to_comparison, read_comparison, read_table
 
 
 @pytest.fixture(scope="module")
 def speeding(spark, sf001):
-    return training.speeding_model(q.clean_alarm_rows(spark, sf001))
+    return training.speeding_model(driver_features(q.clean_alarm_rows(spark, sf001)))
 
 
 def test_speeding_model_scores_every_driver_once(spark, sf001, speeding):
@@ -56,3 +61,63 @@ def test_accident_model_bands_and_copied_columns(spark, sf001):
         assert r.risk_category == want
     src = {r.driver: r for r in summary.collect()}
     assert all(src[r.driver].avg_speed == r.avg_speed for r in rows)
+
+
+@pytest.fixture(scope="module")
+def trained(spark, sf001):
+    """Tables of one run of the training job."""
+    return q.train_risk_models(spark, sf001)
+
+
+def test_training_job_compares_four_models_on_three_tasks(spark, trained):
+    rows = read_comparison(spark, trained["model_comparison"]).collect()
+    assert len(rows) == 12
+    assert {(r.task, r.model) for r in rows} == {(t, m) for t in ("accident", "fatigue", "speeding") for m in MODEL_ORDER}
+    for task in ("accident", "fatigue", "speeding"):
+        mine = [r for r in rows if r.task == task]
+        assert all(r.is_best == (r.auc == max(x.auc for x in mine)) for r in mine)
+
+
+def test_combined_risk_is_the_mean_of_the_three_scores(spark, trained):
+    combined = read_table(spark, trained["combined_risk"]).collect()
+    accident = {r.driver: r.risk_score for r in read_table(spark, trained["accident_risk"]).collect()}
+    fatigue = {r.driver: r.fatigue_probability for r in read_table(spark, trained["fatigue_risk"]).collect()}
+    assert len(combined) == len(accident) == len(fatigue) > 0
+    for r in combined:
+        assert r.risk_score == accident[r.driver] and r.fatigue_probability == fatigue[r.driver]
+        mean = (r.risk_score + r.fatigue_probability + r.speeding_probability) / 3
+        assert r.overall_risk_index == pytest.approx(mean)
+
+
+def test_report_follows_its_filters(spark, sf001, trained):
+    filters = Filters(lo=100, accident="with", bands=["High"])
+    rows = dashboard_report(spark, sf001, filters, trained).collect()
+    panels: dict[str, list[dict]] = {}
+    for r in rows:
+        panels.setdefault(r.panel, []).append(json.loads(r.record))
+    summary = read_table(spark, trained["driver_summary"]).where("total_alarms >= 100 and has_accident = 1")
+    assert panels["kpis"][0]["drivers"] == summary.count()
+    accident = read_table(spark, trained["accident_risk"])
+    high = {r.driver for r in accident.where("risk_category = 'High'").collect()}
+    board = [r["driver"] for r in panels["risk_leaderboards"] if r["board"] == "accident"]
+    assert len(board) == min(20, len(high)) and set(board) <= high
+    assert sum(r["drivers"] for r in panels["risk_distribution"]) == accident.count()
+    for score in ("fatigue_probability", "speeding_probability", "overall_risk_index"):
+        assert panels[f"{score}_histogram"] and panels[f"{score}_density"]
+
+
+def test_single_task_adds_its_rows_to_a_comparison(spark, sf001, tmp_path):
+    comparison = str(tmp_path / "comparison")
+    add_to_comparison(spark.createDataFrame([("accident", "random_forest", 0.5, True)], COMPARISON_SCHEMA), comparison)
+    scored = q.fatigue_risk_model(spark, sf001, str(tmp_path), comparison)
+    assert scored.columns == training.FATIGUE_COLUMNS + ["fatigue_probability"]
+    rows = read_comparison(spark, comparison).collect()
+    assert sorted(r.task for r in rows) == ["accident"] + ["fatigue"] * 4
+
+
+def test_baseline_forest_scores_and_importances(spark, sf001):
+    result = q._baseline(spark, sf001)
+    scored = read_table(spark, result.paths["driver_summary_scored"])
+    assert scored.count() == result.counts["drivers"] > 100
+    assert scored.where("risk_score is null or risk_score < 0 or risk_score > 1").count() == 0
+    assert sum(value for _, value in result.baseline.importance) == pytest.approx(1)
