@@ -2,7 +2,7 @@
 
 Numbers, capitalised names within a sentence, and units after a number become typed
 placeholders. Windows of the resulting templates are joined on their hashes, and a match
-counts only if every value of the question stands for one value of the document throughout.
+counts only if every value of the question stands for one value throughout an occurrence.
 Everything is built from Spark's own functions.
 """
 
@@ -23,6 +23,9 @@ NUMBER = r"(?<![\p{L}\p{N}])\p{N}+(?:[.,:/]\p{N}+)*"
 UNIT = r"(<num>\S+)\s*(km|cm|mm|m|miles?|kg|mg|g|lbs?|l|ml|hours?|hrs?|minutes?|mins?|seconds?|days?|weeks?|years?|dollars?|euros?|cents?|percent|[%$€£])(?![\p{L}\p{N}])"
 NAME = r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)(?![\p{L}\p{N}])"
 
+#: Words by which pieces of one occurrence may be moved against each other by additions and omissions.
+SHIFT = 50
+
 #: Bits of the filter of rare benchmark word pairs, in arrays of 64; its size is fixed.
 FILTER_BITS = 1 << 20
 
@@ -70,6 +73,42 @@ def values(part: Column) -> Column:
     return F.filter(part, lambda w: w.startswith("<"))
 
 
+def one_to_one(pairs: Column) -> Column:
+    """Does every value of the item, the first word of each pair, stand for a single value?"""
+    return F.size(F.array_distinct(F.transform(pairs, lambda p: F.substring_index(p, " ", 1)))) == F.size(pairs)
+
+
+def best_occurrence(runs: Column) -> Column:
+    """``n, same, n_values`` of the fullest consistent occurrence among ``runs``, sorted by ``start``.
+
+    A run is all that matches at one distance between document and item. Each run is
+    completed by the nearest others that don't contradict it, so an occurrence with words
+    added or left out counts as a whole. Pieces all over the document count together if
+    none contradicts another.
+    """
+
+    def joined(whole: Column, run: Column) -> Column:
+        def checked(pairs: Column) -> Column:
+            both = F.struct(F.array_union(whole["hashes"], run["hashes"]).alias("hashes"), pairs.alias("pairs"))
+            return F.when(one_to_one(pairs), both).otherwise(whole)
+
+        return let(F.array_union(whole["pairs"], run["pairs"]), checked)
+
+    def completed(run: Column, k: Column) -> Column:
+        around = F.slice(runs, F.greatest(k + 1 - SHIFT, F.lit(1)), F.lit(2 * SHIFT + 1))
+        moved = F.transform(around, lambda r: F.struct(F.abs(r["start"] - run["start"]).alias("by"), r["hashes"].alias("hashes"), r["pairs"].alias("pairs")))
+        near = F.sort_array(F.filter(moved, lambda r: r["by"].between(1, SHIFT)))
+        return F.aggregate(near, F.struct(run["hashes"].alias("hashes"), run["pairs"].alias("pairs")), joined)
+
+    def rated(found: Column) -> Column:
+        same = F.forall(found["pairs"], lambda p: F.substring_index(p, " ", 1) == F.substring_index(p, " ", -1))
+        n = F.when(one_to_one(found["pairs"]), F.size(found["hashes"])).otherwise(0)
+        return F.struct(n.alias("n"), same.alias("same"), F.size(found["pairs"]).alias("n_values"))
+
+    pieces = F.struct(F.array_distinct(F.flatten(runs["hashes"])).alias("hashes"), F.array_distinct(F.flatten(runs["pairs"])).alias("pairs"))
+    return F.array_max(F.transform(F.concat(F.transform(runs, completed), F.array(pieces)), rated))
+
+
 def spots(key: Column) -> list[Column]:
     """The two bits of the filter that stand for a key."""
     return [F.pmod(key, F.lit(FILTER_BITS)), F.pmod(F.shiftright(key, 24), F.lit(FILTER_BITS))]
@@ -99,13 +138,14 @@ def key_filter(items: DataFrame, column: str) -> Callable[[Column], Column]:
 def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """``id, item_id, share, n_values, changed``: documents that hold a benchmark item.
 
-    An item is held if at least ``share`` of its windows occur in the document and its values map
-    to single values there; ``changed`` tells that some value differs. Null texts match nothing.
+    An item is held if at least ``share`` of its windows are in one occurrence in which its values
+    map to single values; ``changed`` tells that some value differs. Other occurrences, with other
+    values, don't matter. Null texts match nothing.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     part = F.slice("found", F.col("w.at"), F.lit(WINDOW))
     items = benchmark.select("item_id", template_words(text).alias("found")).select("item_id", "found", F.explode(hashes(F.col("found"))).alias("w"))
-    items = items.select("item_id", "w.hash", let(part, anchor).alias("anchor"), values(part).alias("theirs"))
+    items = items.select("item_id", "w.hash", F.col("w.at").alias("item_at"), let(part, anchor).alias("anchor"), values(part).alias("theirs"))
     items = saved(items.where(F.col("anchor").isNotNull() & (F.size("theirs") * 2 <= WINDOW)).distinct(), "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.count_distinct("hash").alias("n_windows"))
     may_be, may_match = key_filter(items, "anchor"), key_filter(items, "hash")
@@ -115,16 +155,17 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> D
     likely = plain(docs).where(F.exists(raw_pairs, may_be))
     likely = saved(likely.select("id", template_words(F.col("text")).alias("found")), "likely-leaks")
     held = likely.select("id", "found", F.explode(F.filter(hashes(F.col("found")), lambda w: may_match(w["hash"]))).alias("w"))
-    held = held.select("id", "w.hash", values(part).alias("ours"))
-    matched = held.join(items.select("item_id", "hash", "theirs"), "hash")
-    pairs = matched.groupBy("id", "item_id").agg(
-        F.count_distinct("hash").alias("n"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("theirs", "ours")))).alias("values")
+    held = held.select("id", "w.hash", "w.at", values(part).alias("ours"))
+    matched = held.join(items.select("item_id", "hash", "item_at", "theirs"), "hash")
+    pairs = F.zip_with("theirs", "ours", lambda a, b: F.concat_ws(" ", a, b))
+    runs = matched.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).agg(
+        F.collect_set("hash").alias("hashes"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
     )
-    held_share = F.col("n") / F.col("n_windows")
-    consistent = F.size("values") == F.size(F.array_distinct(F.col("values.theirs")))
-    found = pairs.join(sizes, pairs["item_id"].eqNullSafe(sizes["item_id"])).drop(sizes["item_id"]).where((held_share >= share) & consistent)
-    changed = F.exists("values", lambda v: v["theirs"] != v["ours"])
-    return found.select("id", "item_id", held_share.alias("share"), F.size("values").alias("n_values"), changed.alias("changed"))
+    runs = runs.where(one_to_one(F.col("pairs"))).groupBy("id", "item_id").agg(F.sort_array(F.collect_list(F.struct("start", "hashes", "pairs"))).alias("runs"))
+    best = runs.select("id", "item_id", best_occurrence(F.col("runs")).alias("best"))
+    held_share = F.col("best.n") / F.col("n_windows")
+    found = best.join(sizes, best["item_id"].eqNullSafe(sizes["item_id"])).drop(sizes["item_id"]).where(held_share >= share)
+    return found.select("id", "item_id", held_share.alias("share"), "best.n_values", (~F.col("best.same")).alias("changed"))
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -38,6 +38,22 @@ def test_leaks_survive_new_values(spark):
     assert sorted(r.doc_id for r in contamination.drop_leaked(docs, items).collect()) == [2, 3, 4, 5]
 
 
+def test_leaks_beside_variants(spark):
+    question = "Every morning the baker sells {} loaves and {} rolls before the shop in the old town opens at noon"
+    repeated = "the crate has 3 red apples in the big box and the crate has 5 red apples in the big box"
+    items = spark.createDataFrame([(1, question.format(12, 30)), (2, repeated)], "item_id long, text string")
+    longer = question.format(12, 30).replace("before the", "long before the")
+    rows = [
+        (1, f"{question.format(12, 30)}. Also: {question.format(14, 14)}. {question.format(15, 31)}"),
+        (2, f"Now {repeated}."),
+        (3, f"{longer}. Also: {question.format(15, 31)}"),
+        (4, repeated.replace("5", "7") + ". " + repeated.replace("3", "9")),
+    ]
+    found = contamination.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 1), (4, 2)}
+    assert {r.id: (r.share, r.changed) for r in found if r.id < 3} == {1: (1.0, False), 2: (1.0, False)}
+
+
 def test_toxicity_ignores_groups():
     rng = np.random.default_rng(1)
     plain_words = [f"w{k}" for k in range(40)]
