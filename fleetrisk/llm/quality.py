@@ -1,24 +1,27 @@
 """Quality rules: repetition limits, then a likelihood ratio between trusted text and the raw corpus.
 
-N-grams of words are hashed into a fixed number of buckets. Their frequencies
-over trusted documents and over the whole corpus give two multinomials, and a document
-scores the mean log ratio of its n-grams. Everything is built from Spark's own functions.
+The frequencies of n-grams of words over trusted documents and over the whole corpus give two
+multinomials, and a document scores the mean log ratio of its n-grams. The model is a table
+with a row for each distinct n-gram, so it grows with the corpus. Every task holds the ratios
+of the most frequent ones; the others are joined. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.llm.tables import read, shuffles_freed
+from fleetrisk.llm.tables import read, saved
 
 BLANKS = " \t\n\x0b\x0c\r"
 
-#: N-gram buckets; the model is this many numbers, whatever the size of the corpus.
-BUCKETS = 1 << 16
+#: Frequent n-grams whose ratios every task holds. This bounds memory only; scores don't depend on it.
+SLOTS = 1 << 16
+
+#: Ratios are whole multiples of 1 / SCALE, so that sums don't depend on their order.
+SCALE = 10_000
 
 #: Documents whose mean log ratio lies under this are rejected.
 THRESHOLD = -0.3
@@ -69,48 +72,52 @@ def ngrams(found: Column, n: int) -> Column:
     return F.coalesce(F.transform(starts, lambda i: F.slice(found, i, F.lit(n))), F.array())
 
 
-def bucket(gram: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(buckets)).cast("int")
-
-
-def log_ratios(docs: DataFrame, labels: DataFrame, n: int = 1, max_trusted: int = 50_000, prior: float = 20.0, buckets: int = BUCKETS) -> list[float]:
-    """For each bucket the log of its share among trusted n-grams over its share in the corpus.
+def log_ratios(docs: DataFrame, labels: DataFrame, n: int = 1, max_trusted: int = 50_000, prior: float = 20.0) -> DataFrame:
+    """``gram, raw, ratio``: for the hash of each n-gram its count and the log, times ``SCALE``, of
+    its share among trusted n-grams over its share in the corpus.
 
     Trusted are documents labelled ``quality = 1``, at most ``max_trusted`` of them, taken in
     the order of a hash of their ids; that bound also makes the broadcast of their ids safe.
     The corpus counts cover every document. ``prior`` n-grams of the usual mix are added to each
-    bucket, so that words seen only a few times, as all are in a small corpus, tell little.
+    n-gram, so that those seen only a few times, as all are in a small corpus, tell little.
     """
     good = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("id")).distinct()
     good = good.orderBy(F.xxhash64("id"), "id").limit(max_trusted).withColumn("trusted", F.lit(1))
     text = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     flagged = text.join(F.broadcast(good), "id", "left").select("trusted", F.explode(let(words(F.col("text")), lambda w: ngrams(w, n))).alias("gram"))
-    grams = flagged.select("trusted", bucket(F.col("gram"), buckets).alias("bucket"))
-    with shuffles_freed(docs.sparkSession):
-        counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good")).collect()
-    ratios = [0.0] * buckets
-    usual = sum(r.good for r in counts) / max(1, sum(r.raw for r in counts))
-    for row in counts:  # one row a bucket
-        if usual:
-            ratios[row.bucket] = math.log((row.good + prior * usual) / (row.raw + prior) / usual)
-    return ratios
+    grams = flagged.select("trusted", F.xxhash64("gram").alias("gram"))
+    counts = saved(grams.groupBy("gram").agg(F.count("*").alias("raw"), F.count("trusted").alias("good")), "gram-counts")
+    total = counts.agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).first()
+    usual = (total.good or 0) / (total.raw or 1)
+    ratio = F.log((F.col("good") + prior * usual) / (F.col("raw") + prior) / usual) if usual else F.lit(0.0)
+    return counts.select("gram", "raw", F.round(ratio * SCALE).cast("long").alias("ratio"))
 
 
-def quality_columns(ratios: list[float], n: int = 1, threshold: float = THRESHOLD) -> Column:
-    """A struct of all measures of a column ``text`` and the verdict ``kept``.
+def slot(gram: Column) -> Column:
+    return F.pmod(gram, F.lit(SLOTS)).cast("int")
 
-    A null text has no words. Texts of under ten words, or with over a fifth of their
-    words in repeated five-word windows, fail the base rules whatever they score.
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    # One literal that Spark folds into an array; F.lit(list) would make a call to the JVM for each number.
-    model = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
 
-    def score(w: Column) -> Column:
-        total = F.aggregate(ngrams(w, n), F.lit(0.0), lambda s, g: s + F.get(model, bucket(g, len(ratios))))
-        return F.when(F.size(w) < n, 0.0).otherwise(total / (F.size(w) - (n - 1)))
+def frequent(ratios: DataFrame) -> tuple[Column, Column]:
+    """Arrays with the hash and the ratio of the most frequent n-gram of each slot."""
+    best = ratios.groupBy(slot(F.col("gram")).alias("slot")).agg(F.max(F.struct("raw", "gram", "ratio")).alias("best"))
+    held = {r.slot: r.best for r in best.collect()}
+
+    def literal(name: str) -> Column:
+        # One literal that Spark folds into an array; F.lit(list) would make a call to the JVM for each number.
+        return F.split(F.lit(",".join(str(held[k][name]) if k in held else "0" for k in range(SLOTS))), ",").cast("array<bigint>")
+
+    return literal("gram"), literal("ratio")
+
 
-    def measures(w: Column) -> Column:
+def measures(text: Column, n: int, held: tuple[Column, Column]) -> Column:
+    """A struct of all counts of a text without nulls, the sum of the ratios ``held``, and the other n-grams."""
+    grams, ratios = held
+
+    def scored(hashes: Column) -> Column:
+        known = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.when(F.get(grams, slot(h)) == h, F.get(ratios, slot(h))).otherwise(0))
+        return F.struct(F.size(hashes).alias("n_grams"), known.alias("known"), F.filter(hashes, lambda h: F.get(grams, slot(h)) != h).alias("others"))
+
+    def counted(w: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
         return F.struct(
             F.size(w).cast("long").alias("n_words"),
@@ -118,27 +125,46 @@ def quality_columns(ratios: list[float], n: int = 1, threshold: float = THRESHOL
             F.length(F.regexp_replace(text, r"[^#*$%&|<>]++", "")).cast("long").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             repeated_words(w).cast("long").alias("n_repeat_words"),
-            score(w).alias("score"),
+            let(F.transform(ngrams(w, n), lambda g: F.xxhash64(g)), scored).alias("grams"),
         )
 
-    def judged(m: Column) -> Column:
-        failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
-        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")
-        return F.struct(*[m[n].alias(n) for n in names], failed.alias("base_failed"), (~failed & (m["score"] >= threshold)).alias("kept"))
+    return let(words(text), counted)
+
+
+def text_key() -> Column:
+    """A key of the doc_id and text of a row."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
 
-    return let(let(words(text), measures), judged)
+def judged(docs: DataFrame, labels: DataFrame, n: int, threshold: float) -> DataFrame:
+    """``key``, ``doc_id``, all measures and the verdict ``kept`` of each row of ``docs``.
+
+    A null text has no words. Texts of under ten words, or with over a fifth of their
+    words in repeated five-word windows, fail the base rules whatever they score.
+    """
+    ratios = log_ratios(docs, labels, n)
+    found = measures(F.coalesce(F.col("text"), F.lit("")), n, frequent(ratios))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), text_key().alias("key"), "doc_id", found.alias("m"))
+    rows = saved(rows.select("row", "key", "doc_id", "m.*"), "text-measures")
+    others = rows.select("row", F.explode("grams.others").alias("gram")).join(ratios.select("gram", "ratio"), "gram")
+    others = others.groupBy("row").agg(F.sum("ratio").alias("rest"))
+    total = F.col("grams.known") + F.coalesce("rest", F.lit(0))
+    score = F.when(F.col("grams.n_grams") == 0, 0.0).otherwise(total / F.col("grams.n_grams") / SCALE)
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    rows = rows.join(others, "row", "left").withColumn("score", score).withColumn("base_failed", failed)
+    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("row", "grams", "rest")
 
 
 def measured(docs: DataFrame, labels: DataFrame, n: int = 1, threshold: float = THRESHOLD) -> DataFrame:
     """All measures and the verdict of each document, one row a row of ``docs``."""
-    verdict = quality_columns(log_ratios(docs, labels, n), n, threshold)
     names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"]
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", *[f"verdict.{n}" for n in names[1:]])
+    return judged(docs, labels, n, threshold).select(*names)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, n: int = 1, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
-    return docs.where(quality_columns(log_ratios(docs, labels, n), n, threshold)["kept"])
+    kept = judged(docs, labels, n, threshold).where("kept").select(F.col("key").alias("kept_key"))
+    return docs.join(kept, text_key() == F.col("kept_key"), "left_semi")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

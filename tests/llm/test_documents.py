@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fleetrisk.llm import contamination, mixing, packing, pages, quality, tokens, toxicity
@@ -28,6 +29,20 @@ def test_quality_counts(spark, docs, texts):
         assert not (r.kept and r.base_failed)
 
 
+def test_quality_tells_all_words_apart(spark):
+    def low(word: str) -> int:  # words alike in these bits of their hash must still get ratios of their own
+        return xxhash.xxh64_intdigest(word, seed=42) % (1 << 16)
+
+    junk = {low(f"junk{k}"): f"junk{k}" for k in range(2000)}
+    pairs = [(w, junk[low(w)]) for w in (f"word{k}" for k in range(4000)) if low(w) in junk][:40]
+    assert len(pairs) == 40
+    good, bad = (" ".join(x) for x in zip(*pairs))
+    docs = spark.createDataFrame([(k, bad if k % 2 else good) for k in range(100)] + [(None, bad), (None, good)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1 - k % 2, 0) for k in range(100)], "doc_id long, quality int, toxic int")
+    assert {(r.text == good, r.kept) for r in quality.measured(docs, labels).join(docs, "doc_id").collect()} == {(True, True), (False, False)}
+    assert [r.text for r in quality.keep_good(docs, labels).collect()] == [good] * 51
+
+
 def test_leaks_survive_new_values(spark):
     question = "Every morning the baker {} sells {} loaves and 30 rolls before the shop of {} opens at noon and counts what is left over"
     items = spark.createDataFrame([(1, question.format("Tom", 12, "Tom")), (2, None), (3, "too short")], "item_id long, text string")
