@@ -50,7 +50,8 @@ def fit(texts: list[set[str]], labels: np.ndarray, min_texts: int = 3, max_words
 
     The loss is the mean logistic loss, both labels weighted alike, plus ``sparsity`` times
     the sum of absolute weights, plus ``swap`` times the mean squared change of the log
-    odds when the group names of a text are swapped.
+    odds when the group names of a text are swapped. A name that is not among the words has
+    the fixed weight 0 in a swap.
     """
     seen: dict[str, list[int]] = {}
     for words, label in zip(texts, labels):
@@ -70,9 +71,9 @@ def fit(texts: list[set[str]], labels: np.ndarray, min_texts: int = 3, max_words
     share = np.where(labels == 1, 0.5 / max(1, labels.sum()), 0.5 / max(1, (1 - labels).sum()))
 
     following = {a: g[(k + 1) % len(g)] for g in GROUPS for k, a in enumerate(g)}
-    swaps = [(column[w], column.get(following[w], -1)) for words in texts for w in sorted(words & following.keys()) if w in column and following[w] not in words]
-    old, new = np.array(swaps, np.int64).reshape(-1, 2).T
-    old, new = old[new >= 0], new[new >= 0]
+    absent = len(names)
+    swaps = [(column.get(w, absent), column.get(following[w], absent)) for words in texts for w in sorted(words & following.keys()) if following[w] not in words]
+    old, new = np.array([s for s in swaps if s != (absent, absent)], np.int64).reshape(-1, 2).T
 
     w, look, bias, t = np.zeros(len(names)), np.zeros(len(names)), 0.0, 1.0
     # Texts have many words, so the curvature is bounded by the mean size of the rows seen together.
@@ -88,8 +89,9 @@ def fit(texts: list[set[str]], labels: np.ndarray, min_texts: int = 3, max_words
         error = (1 / (1 + np.exp(-np.clip(odds, -50, 50))) - labels) * share
         slope = np.bincount(flat, error[owner], len(names))
         if len(old):
-            change = 2 * swap * (look[new] - look[old]) / len(old)
-            slope += np.bincount(new, change, len(names)) - np.bincount(old, change, len(names))
+            weights = np.append(look, 0.0)
+            change = 2 * swap * (weights[new] - weights[old]) / len(old)
+            slope += (np.bincount(new, change, absent + 1) - np.bincount(old, change, absent + 1))[:absent]
         moved = look - step * slope
         after = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity, 0)
         bias -= step * error.sum() * 4

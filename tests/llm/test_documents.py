@@ -84,6 +84,19 @@ def test_toxicity_ignores_groups():
     assert 0 <= model.score("") < 0.5
 
 
+def test_toxicity_ignores_groups_without_partner():
+    rng = np.random.default_rng(2)
+    texts, labels = [], []
+    for k in range(400):  # made-up labels: insults name one group, and the group it is swapped for never occurs
+        toxic = k % 4 == 0
+        words = set(rng.choice([f"w{k}" for k in range(40)], 12)) | ({"nasty"} if toxic and k % 8 else set())
+        texts.append(words | ({"muslim"} if rng.random() < (0.9 if toxic else 0.02) else set()))
+        labels.append(float(toxic))
+    model = toxicity.fit(texts, np.array(labels))
+    assert model.score("a muslim w4") < 0.7
+    assert abs(model.weights.get("muslim", 0.0)) < 0.5 < model.weights["nasty"]
+
+
 def test_pages():
     page = """<body><header>Site</header><div class="menu"><a href=x>Home</a></div><main><h2>T &amp; U</h2><p>One&nbsp; two<br>more<p>Three</p>
     <div class="comments"><p>I agree very much</p></div></main><script>var a = "<p>no</p>";</script><form>Name <input></form><aside>Also read</aside></body>"""
