@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.llm.quality import let
-from fleetrisk.llm.tables import NO_ID, doc_id, plain, read, saved
+from fleetrisk.llm.tables import doc_id, plain, read, row_key, saved
 
 #: Words of a template window. Shorter benchmark items can't be told from chance and never match.
 WINDOW = 8
@@ -136,7 +136,9 @@ def key_filter(items: DataFrame, column: str) -> Callable[[Column], Column]:
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
-    """``id, item_id, share, n_values, changed``: documents that hold a benchmark item.
+    """``id, key, item_id, share, n_values, changed``: documents that hold a benchmark item.
+
+    ``key`` is the :func:`row_key` of the document, so texts that share an id are told apart.
 
     An item is held if at least ``share`` of its windows are in one occurrence in which its values
     map to single values; ``changed`` tells that some value differs. Other occurrences, with other
@@ -153,25 +155,25 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> D
     # Templates are made only for documents with an anchor: neighbours of letters are neighbours in the raw text too.
     raw_pairs = let(F.split(F.lower("text"), r"[^\p{L}]+"), lambda found: F.transform(found, lambda w, k: pair(found, w, k)))
     likely = plain(docs).where(F.exists(raw_pairs, may_be))
-    likely = saved(likely.select("id", template_words(F.col("text")).alias("found")), "likely-leaks")
-    held = likely.select("id", "found", F.explode(F.filter(hashes(F.col("found")), lambda w: may_match(w["hash"]))).alias("w"))
-    held = held.select("id", "w.hash", "w.at", values(part).alias("ours"))
+    likely = saved(likely.select("id", F.xxhash64("id", "text").alias("key"), template_words(F.col("text")).alias("found")), "likely-leaks")
+    held = likely.select("id", "key", "found", F.explode(F.filter(hashes(F.col("found")), lambda w: may_match(w["hash"]))).alias("w"))
+    held = held.select("id", "key", "w.hash", "w.at", values(part).alias("ours"))
     matched = held.join(items.select("item_id", "hash", "item_at", "theirs"), "hash")
     pairs = F.zip_with("theirs", "ours", lambda a, b: F.concat_ws(" ", a, b))
-    runs = matched.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).agg(
+    runs = matched.groupBy("id", "key", "item_id", (F.col("at") - F.col("item_at")).alias("start")).agg(
         F.collect_set("hash").alias("hashes"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
     )
-    runs = runs.where(one_to_one(F.col("pairs"))).groupBy("id", "item_id").agg(F.sort_array(F.collect_list(F.struct("start", "hashes", "pairs"))).alias("runs"))
-    best = runs.select("id", "item_id", best_occurrence(F.col("runs")).alias("best"))
+    runs = runs.where(one_to_one(F.col("pairs"))).groupBy("id", "key", "item_id").agg(F.sort_array(F.collect_list(F.struct("start", "hashes", "pairs"))).alias("runs"))
+    best = runs.select("id", "key", "item_id", best_occurrence(F.col("runs")).alias("best"))
     held_share = F.col("best.n") / F.col("n_windows")
     found = best.join(sizes, best["item_id"].eqNullSafe(sizes["item_id"])).drop(sizes["item_id"]).where(held_share >= share)
-    return found.select("id", "item_id", held_share.alias("share"), "best.n_values", (~F.col("best.same")).alias("changed"))
+    return found.select("id", "key", "item_id", held_share.alias("share"), "best.n_values", (~F.col("best.same")).alias("changed"))
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    leaked = leaked_items(docs, benchmark).select(F.col("id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == F.col("leaked_id"), "left_anti")
+    leaked = leaked_items(docs, benchmark).select(F.col("key").alias("leaked_key")).distinct()
+    return docs.join(leaked, row_key() == F.col("leaked_key"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetrisk.llm.graphs import components
 from fleetrisk.llm.passages import edges, single_spaced
 from fleetrisk.llm.repeats import Block, Hasher
-from fleetrisk.llm.tables import NO_ID, doc_id, plain, read, saved
+from fleetrisk.llm.tables import NO_ID, doc_id, plain, read, row_key, saved
 
 #: Documents of one part of a cluster.
 PART = 1000
@@ -191,11 +191,14 @@ def near_copies(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: fl
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of near copies: that of the smallest doc_id.
 
-    Rows without a doc_id all stay, since nothing tells them apart.
+    Rows are told apart by doc_id and text, so other texts under the same doc_id, or without
+    one, are documents of their own. A row without a doc_id is kept only if its whole class has none.
     """
-    kept = near_copies(docs.where("doc_id is not null")).where("id = class_id").select(F.col("id").alias("kept_id"))
-    named = docs.where("doc_id is not null").join(kept, F.col("doc_id").cast("long") == F.col("kept_id"), "left_semi")
-    return named.dropDuplicates(["doc_id"]).unionAll(docs.where("doc_id is null"))
+    classes = near_copies(docs.select(row_key().alias("doc_id"), "text")).select("id", "class_id")
+    names = docs.select(row_key().alias("id"), F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id"))
+    kept = classes.join(names, "id").groupBy("class_id").agg(first.alias("first")).select(F.col("first.id").alias("kept_key"))
+    return docs.withColumn("kept_key", row_key()).join(kept, "kept_key", "left_semi").dropDuplicates(["kept_key"]).drop("kept_key")
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:

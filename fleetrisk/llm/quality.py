@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.llm.tables import read, saved
+from fleetrisk.llm.tables import read, row_key, saved
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -131,11 +131,6 @@ def measures(text: Column, n: int, held: tuple[Column, Column]) -> Column:
     return let(words(text), counted)
 
 
-def text_key() -> Column:
-    """A key of the doc_id and text of a row."""
-    return F.xxhash64(F.col("doc_id").cast("long"), "text")
-
-
 def judged(docs: DataFrame, labels: DataFrame, n: int, threshold: float) -> DataFrame:
     """``key``, ``doc_id``, all measures and the verdict ``kept`` of each row of ``docs``.
 
@@ -144,7 +139,7 @@ def judged(docs: DataFrame, labels: DataFrame, n: int, threshold: float) -> Data
     """
     ratios = log_ratios(docs, labels, n)
     found = measures(F.coalesce(F.col("text"), F.lit("")), n, frequent(ratios))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), text_key().alias("key"), "doc_id", found.alias("m"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), row_key().alias("key"), "doc_id", found.alias("m"))
     rows = saved(rows.select("row", "key", "doc_id", "m.*"), "text-measures")
     others = rows.select("row", F.explode("grams.others").alias("gram")).join(ratios.select("gram", "ratio"), "gram")
     others = others.groupBy("row").agg(F.sum("ratio").alias("rest"))
@@ -164,7 +159,7 @@ def measured(docs: DataFrame, labels: DataFrame, n: int = 1, threshold: float =
 def keep_good(docs: DataFrame, labels: DataFrame, n: int = 1, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
     kept = judged(docs, labels, n, threshold).where("kept").select(F.col("key").alias("kept_key"))
-    return docs.join(kept, text_key() == F.col("kept_key"), "left_semi")
+    return docs.join(kept, row_key() == F.col("kept_key"), "left_semi")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,11 @@ def doc_id(name: str = "id") -> Column:
     return F.when(F.col(name) != NO_ID, F.col(name)).alias("doc_id")
 
 
+def row_key() -> Column:
+    """A key of a row of a corpus, from its doc_id and its text; rows alike in both share it."""
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Within this block Spark deletes the shuffle files of a query as soon as it ends.

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fleetrisk.llm import contamination, mixing, packing, pages, quality, tokens, toxicity
+from fleetrisk.llm import contamination, mixing, near_copies, packing, pages, quality, tokens, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -69,6 +69,18 @@ def test_leaks_beside_variants(spark):
     assert {r.id: (r.share, r.changed) for r in found if r.id < 3} == {1: (1.0, False), 2: (1.0, False)}
 
 
+def test_rows_that_share_an_id(spark):
+    question = "Every morning the baker sells 12 loaves and 30 rolls before the shop in the old town opens at noon"
+    apart = [" ".join(f"{w}{k}" for k in range(30)) for w in ("ab", "cd", "ef")]
+    rows = [(None, question), (None, apart[0]), (None, apart[0]), (7, apart[1]), (7, apart[2]), (7, question), (9, apart[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    clean = contamination.drop_leaked(docs, items)
+    assert Counter(tuple(r) for r in clean.collect()) == Counter(r for r in rows if r[1] != question)
+    kept = near_copies.keep_one_of_each(docs)
+    assert Counter(tuple(r) for r in kept.collect()) == Counter([(7, question), (None, apart[0]), (7, apart[1]), (7, apart[2])])
+
+
 def test_toxicity_ignores_groups():
     rng = np.random.default_rng(1)
     plain_words = [f"w{k}" for k in range(40)]
