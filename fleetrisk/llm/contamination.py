@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetrisk.llm.quality import let
 from fleetrisk.llm.tables import doc_id, plain, read, row_key, saved
 
-#: Words of a template window. Shorter benchmark items can't be told from chance and never match.
+#: Words of a template window. Items without a usable window, such as shorter ones, match only word for word.
 WINDOW = 8
 
 NUMBER = r"(?<![\p{L}\p{N}])\p{N}+(?:[.,:/]\p{N}+)*"
@@ -73,6 +73,11 @@ def values(part: Column) -> Column:
     return F.filter(part, lambda w: w.startswith("<"))
 
 
+def usable(part: Column) -> Column:
+    """Can a window tell an item? It needs two neighbours of letters, and values may be half of it at most."""
+    return anchor(part).isNotNull() & (F.size(values(part)) * 2 <= WINDOW)
+
+
 def one_to_one(pairs: Column) -> Column:
     """Does every value of the item, the first word of each pair, stand for a single value?"""
     return F.size(F.array_distinct(F.transform(pairs, lambda p: F.substring_index(p, " ", 1)))) == F.size(pairs)
@@ -135,6 +140,39 @@ def key_filter(items: DataFrame, column: str) -> Callable[[Column], Column]:
     return may_be
 
 
+def verbatim_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """``id, key, item_id`` of documents that hold all words of an item without a usable window, in
+    their order and with the same values; None if the benchmark has no such item.
+    """
+
+    def bare(text: Column) -> Column:
+        return F.transform(template_words(text), lambda w: F.when(w.startswith("<"), F.substring_index(w, ">", -1)).otherwise(w))
+
+    def start(found: Column, at: Column, n: Column) -> Column:
+        return F.xxhash64(F.slice(found, at, n))
+
+    text = F.coalesce(F.col("text"), F.lit(""))
+    windows = let(template_words(text), lambda found: F.exists(hashes(found), lambda w: let(F.slice(found, w["at"], F.lit(WINDOW)), usable)))
+    items = benchmark.where(~windows).select("item_id", bare(text).alias("item")).where(F.size("item") > 0).distinct()
+    items = saved(items.withColumn("hash", start(F.col("item"), F.lit(1), F.least(F.size("item"), F.lit(WINDOW)))), "verbatim-items")
+    sizes = items.agg(F.collect_set(F.least(F.size("item"), F.lit(WINDOW))).alias("first"), F.max(F.size("item")).alias("longest")).first()
+    if not sizes.first:
+        return None
+    may_match = key_filter(items, "hash")
+
+    def starts(found: Column) -> Column:
+        def of(n: int) -> Column:
+            places = F.when(F.size(found) >= n, F.sequence(F.lit(1), F.size(found) - (n - 1)))
+            some = F.transform(places, lambda at: F.struct(start(found, at, F.lit(n)).alias("hash"), F.slice(found, at, F.lit(sizes.longest)).alias("words")))
+            return F.coalesce(F.filter(some, lambda w: may_match(w["hash"])), F.array())
+
+        return F.array_distinct(F.concat(*[of(n) for n in sorted(sizes.first)]))
+
+    held = plain(docs).select("id", F.xxhash64("id", "text").alias("key"), F.explode(let(bare(F.col("text")), starts)).alias("w"))
+    held = held.select("id", "key", "w.hash", "w.words").join(items, "hash")
+    return held.where(F.slice("words", F.lit(1), F.size("item")) == F.col("item")).select("id", "key", "item_id").distinct()
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """``id, key, item_id, share, n_values, changed``: documents that hold a benchmark item.
 
@@ -142,7 +180,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> D
 
     An item is held if at least ``share`` of its windows are in one occurrence in which its values
     map to single values; ``changed`` tells that some value differs. Other occurrences, with other
-    values, don't matter. Null texts match nothing.
+    values, don't matter. Items without a usable window must be held word for word. Null texts
+    match nothing.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     part = F.slice("found", F.col("w.at"), F.lit(WINDOW))
@@ -167,7 +206,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> D
     best = runs.select("id", "key", "item_id", best_occurrence(F.col("runs")).alias("best"))
     held_share = F.col("best.n") / F.col("n_windows")
     found = best.join(sizes, best["item_id"].eqNullSafe(sizes["item_id"])).drop(sizes["item_id"]).where(held_share >= share)
-    return found.select("id", "key", "item_id", held_share.alias("share"), "best.n_values", (~F.col("best.same")).alias("changed"))
+    found = found.select("id", "key", "item_id", held_share.alias("share"), "best.n_values", (~F.col("best.same")).alias("changed"))
+    verbatim = verbatim_items(docs, benchmark)
+    if verbatim is None:
+        return found
+    return found.unionAll(verbatim.select("id", "key", "item_id", F.lit(1.0).alias("share"), F.lit(0).alias("n_values"), F.lit(False).alias("changed")))
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -69,6 +69,14 @@ def test_leaks_beside_variants(spark):
     assert {r.id: (r.share, r.changed) for r in found if r.id < 3} == {1: (1.0, False), 2: (1.0, False)}
 
 
+def test_short_and_numeric_items_leak_verbatim(spark):
+    items = spark.createDataFrame([(1, "What is 7 plus 5?"), (2, "1 2 3 5 8 13 21 34 55 next"), (3, ""), (4, None)], "item_id long, text string")
+    rows = [(1, "Now tell me: what is 7 plus 5? Easy."), (2, "What is 7 plus 6?"), (3, "so 1, 2, 3, 5, 8, 13, 21, 34, 55, next"), (4, "1 2 3 5 8 13 21 34 56 next"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.id, r.item_id) for r in contamination.leaked_items(docs, items).collect()} == {(1, 1), (3, 2)}
+    assert sorted(r.doc_id for r in contamination.drop_leaked(docs, items).collect()) == [2, 4, 5]
+
+
 def test_rows_that_share_an_id(spark):
     question = "Every morning the baker sells 12 loaves and 30 rolls before the shop in the old town opens at noon"
     apart = [" ".join(f"{w}{k}" for k in range(30)) for w in ("ab", "cd", "ef")]
