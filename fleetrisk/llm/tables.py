@@ -44,6 +44,12 @@ def row_key() -> Column:
     return F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def text_partitions(docs: DataFrame, part_bytes: int = 48 << 20) -> int:
+    """Partitions that hold about ``part_bytes`` of text each, so that tasks don't grow with the corpus."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // part_bytes))
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Within this block Spark deletes the shuffle files of a query as soon as it ends.
