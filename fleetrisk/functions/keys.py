@@ -57,3 +57,9 @@ def is_usable_normalized(key: Column | str) -> Column:
     """True for an already normalised key that is not null, empty or ``'nan'``."""
     k = _col(key)
     return k.isNotNull() & (k != "") & (F.lower(k) != "nan")
+
+
+def text_or_blank(c: Column | str) -> Column:
+    """Text without surrounding white space; null, blank and ``'nan'`` in any case become ``''``."""
+    text = strip_whitespace(_col(c).cast("string"))
+    return F.when(text.isNull() | (F.lower(text) == "nan"), F.lit("")).otherwise(text)

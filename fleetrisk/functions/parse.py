@@ -32,6 +32,9 @@ DAY_FIRST_MINUTES = (
     "dd/MM/yyyy HH:mm",
     ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2), None),
 )
+# Dates without a time, in the same two layouts.
+ISO_DATE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd", ((1, 4), (6, 2), (9, 2), None, None, None))
+DAY_FIRST_DATE = (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy", ((7, 4), (4, 2), (1, 2), None, None, None))
 
 TimeFormat = tuple
 
@@ -86,3 +89,8 @@ def event_hour(c: Column | str, formats: Sequence[TimeFormat] = (ISO_SECONDS,))
         cond = _matches(text, fmt)
         out = F.when(cond, hour) if out is None else out.when(cond, hour)
     return out
+
+
+def parse_date(c: Column | str) -> Column:
+    """The date written as ``YYYY-MM-DD`` or ``DD/MM/YYYY``; null for anything else."""
+    return F.to_date(parse_time(c, (ISO_DATE, DAY_FIRST_DATE)))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetrisk.functions.keys import invalid_key_reason, is_usable_normalized, normalize_id
+from fleetrisk.functions.keys import invalid_key_reason, is_usable_normalized, normalize_id, text_or_blank
+from fleetrisk.functions.parse import DAY_FIRST_MINUTES, ISO_SECONDS, event_hour, to_number
 
 # Spreadsheet headers (after trimming and lower-casing) and the column names
 # used throughout the library.
@@ -94,6 +95,29 @@ def tag_alarms(raw: DataFrame, key: str = "driver") -> DataFrame:
     )
 
 
+def unusable_cells(raw: DataFrame) -> DataFrame:
+    """Per ``export_file`` and alarm column: cells, nulls, and values the analysis can't use.
+
+    Returns ``export_file, column_name, cells, missing, unusable, usable_share``. A column that
+    the export lacks has no row. Counts come from one pass, with one row per export shuffled.
+    """
+    usable = {
+        "driver": invalid_key_reason("driver").isNull(),
+        "alarm_type": text_or_blank("alarm_type") != "",
+        "speed_kmh": to_number("speed_kmh").isNotNull(),
+        "alarm_duration": to_number("alarm_duration").isNotNull(),
+        "alarm_start_time": event_hour("alarm_start_time", (ISO_SECONDS, DAY_FIRST_MINUTES)).isNotNull(),
+        "event_time": event_hour("event_time").isNotNull(),
+        "operation_line": text_or_blank("operation_line") != "",
+    }
+    usable = {c: ok for c, ok in usable.items() if c in raw.columns}
+    counts = [F.struct(F.count_if(F.col(c).isNull()).alias("missing"), F.count_if(F.col(c).isNotNull() & ~ok).alias("unusable")).alias(c) for c, ok in usable.items()]
+    wide = raw.groupBy("export_file").agg(F.count(F.lit(1)).alias("cells"), *counts)
+    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), f"{c}.missing", f"{c}.unusable") for c in usable]))
+    share = (F.col("cells") - F.col("missing") - F.col("unusable")) / F.col("cells")
+    return wide.select("export_file", "cells", rows.alias("row")).select("export_file", "row.column_name", "cells", "row.missing", "row.unusable").withColumn("usable_share", share)
+
+
 def clean_accidents(raw: DataFrame, key: str = "employee_no", out: str = "driver") -> DataFrame:
     """Accident register with ``employee_no`` normalised and renamed ``driver``.
 

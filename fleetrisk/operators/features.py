@@ -25,6 +25,7 @@ from fleetrisk.functions.flags import (
     severity_weight,
     threshold_label,
 )
+from fleetrisk.functions.keys import text_or_blank
 from fleetrisk.functions.parse import DAY_FIRST_MINUTES, ISO_SECONDS, event_hour, to_number
 
 HOURS = list(range(24))
@@ -181,6 +182,25 @@ def speeding_features(features: DataFrame) -> DataFrame:
     )
 
 
+def route_adjusted_speeding(alarms: DataFrame) -> DataFrame:
+    """Each driver's speeding alarms against what is usual on the routes they drove.
+
+    ``expected_speeding`` adds up, over the driver's alarms, the speeding share of the alarm's
+    route; over the fleet it equals the number of speeding alarms. Alarms are counted per driver
+    and route first, so that one scan serves both the shares and the sums.
+    """
+    route = text_or_blank("operation_line").alias("route")  # '' stands for all unknown routes
+    counts = alarms.select("driver", route, keyword_flag("alarm_type", SPEEDING_PATTERN).alias("speeding")).groupBy("driver", "route").agg(
+        F.count(F.lit(1)).alias("alarms"), F.count_if("speeding").alias("speeding_alarms")
+    )
+    shares = counts.groupBy("route").agg((F.sum("speeding_alarms") / F.sum("alarms")).alias("share"))
+    found = counts.join(shares, "route").groupBy("driver").agg(
+        F.sum("alarms").alias("alarms"), F.sum("speeding_alarms").alias("speeding_alarms"), F.sum(F.col("alarms") * F.col("share")).alias("expected_speeding")
+    )
+    ratio = F.when(F.col("expected_speeding") != 0, F.col("speeding_alarms") / F.col("expected_speeding"))
+    return found.withColumn("speeding_ratio", ratio)
+
+
 def flag_accidents(drivers: DataFrame, accidents: DataFrame, fan_out: bool = False) -> DataFrame:
     """Add ``has_accident``: 1 when the driver's key is in the accident register.
 

@@ -1,20 +1,21 @@
 """One entry function per query: ``(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. Queries whose job
-writes tables write them to a new folder under ``root``, by default the
-session's shared ``spark.checkpoint.dir``, and return the written result;
-earlier versions stay.
+writes tables publish them under fixed names below ``root``, by default the
+session's shared ``spark.checkpoint.dir``, and return the written result. A
+rerun replaces the published version (see ``fleetrisk.sources.published``).
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.operators import distributions as dist
-from fleetrisk.operators.cleaning import clean_accidents, clean_alarms
+from fleetrisk.operators.cleaning import clean_accidents, clean_alarms, unusable_cells
 from fleetrisk.operators.evaluation import (
     auc_by_task,
     balanced_weights,
@@ -40,11 +41,12 @@ from fleetrisk.operators.features import (
     summary_of,
 )
 from fleetrisk.operators.filters import filter_drivers, route_pieces
-from fleetrisk.operators.risk import top_n
+from fleetrisk.functions.flags import BASELINE_RISK_LABELS
+from fleetrisk.operators.risk import risk_distribution, top_n
 from fleetrisk.plans import analysis, training
 from fleetrisk.plans.workspace import materialize, run_folder
+from fleetrisk.sources.published import publish, published
 from fleetrisk.sources.tables import (
-    add_to_comparison,
     merged_alarm_exports,
     read_comparison,
     read_input,
@@ -92,31 +94,23 @@ def filtered_rows(
 
 
 def alarm_export_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Both alarm exports stacked by column name; writes the raw alarm table."""
-    out = os.path.join(run_folder(spark, "raw_alarms", root), "raw_alarms")
-    write_table(merged_alarm_exports(spark, data_dir), out)
-    return read_table(spark, out)
+    """Both alarm exports stacked by column name; publishes the raw alarm table."""
+    return publish(merged_alarm_exports(spark, data_dir), "raw_alarms", root)
 
 
 def accident_register_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The accident register as declared; writes the raw accident table."""
-    out = os.path.join(run_folder(spark, "raw_accidents", root), "raw_accidents")
-    write_table(read_input(spark, data_dir, "accident_register"), out)
-    return read_table(spark, out)
+    """The accident register as declared; publishes the raw accident table."""
+    return publish(read_input(spark, data_dir, "accident_register"), "raw_accidents", root)
 
 
 def clean_alarm_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Clean alarms; writes the clean alarm table."""
-    out = os.path.join(run_folder(spark, "clean_alarms", root), "clean_alarms")
-    write_table(clean_alarm_rows(spark, data_dir), out)
-    return read_table(spark, out)
+    """Clean alarms; publishes the clean alarm table."""
+    return publish(clean_alarm_rows(spark, data_dir), "clean_alarms", root)
 
 
 def clean_accident_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Accidents with the normalised driver key; writes the clean accident table."""
-    out = os.path.join(run_folder(spark, "clean_accidents", root), "clean_accidents")
-    write_table(clean_accident_rows(spark, data_dir), out)
-    return read_table(spark, out)
+    """Accidents with the normalised driver key; publishes the clean accident table."""
+    return publish(clean_accident_rows(spark, data_dir), "clean_accidents", root)
 
 
 def invalid_alarm_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -127,6 +121,13 @@ def invalid_alarm_rows(spark: SparkSession, data_dir: str, root: str | None = No
     return read_table(spark, paths["invalid_alarms"])
 
 
+def export_usability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alarm export and column, the cells that are missing and those the analysis could not use."""
+    main = unusable_cells(raw_alarms(spark, data_dir)).select(F.lit("alarm_log").alias("source"), "*")
+    late = read_input(spark, data_dir, "alarm_late_export").withColumn("export_file", F.lit(""))
+    return main.unionByName(unusable_cells(late).select(F.lit("alarm_late_export").alias("source"), "*"))
+
+
 def raw_alarm_preview(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """The first ``n`` raw alarms by (alarm_id, export_file): a bounded top-k."""
     return raw_alarms(spark, data_dir).orderBy("alarm_id", "export_file").limit(n)
@@ -330,7 +331,7 @@ def route_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_summary_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The analysis job: writes clean tables, the summary and, with enough drivers, the scored copy."""
     result = _analysis(spark, data_dir, root)
-    return read_table(spark, result.paths["driver_summary"]).select(*SUMMARY_COLUMNS)
+    return publish(read_table(spark, result.paths["driver_summary"]), "driver_summary", root).select(*SUMMARY_COLUMNS)
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -559,7 +560,14 @@ def baseline_accident_forest(spark: SparkSession, data_dir: str, root: str | Non
     if "driver_summary_scored" not in result.paths:
         schema = "driver string, total_alarms bigint, has_accident int, risk_score double, risk_category string"
         return spark.createDataFrame([], schema)
-    return read_table(spark, result.paths["driver_summary_scored"]).select(*BASELINE_COLUMNS)
+    return publish(read_table(spark, result.paths["driver_summary_scored"]), "driver_summary_scored", root).select(*BASELINE_COLUMNS)
+
+
+def trained_risk_report(spark: SparkSession, data_dir: str, n: int = 10, root: str | None = None) -> DataFrame:
+    """The ``n`` drivers most at risk by the trained baseline forest; publishes the drivers in each risk band."""
+    scored = baseline_accident_forest(spark, data_dir, root)
+    publish(risk_distribution(scored, labels=BASELINE_RISK_LABELS), "risk_bands", root)
+    return top_n(scored, "risk_score", n, BASELINE_COLUMNS)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -587,50 +595,59 @@ def train_risk_models(spark: SparkSession, data_dir: str, root: str | None = Non
     features = _features(spark, data_dir, folder)
     summary = _summary(spark, data_dir, folder)
     paths = training.run_training(spark, summary, features, folder).paths
-    return paths | {"driver_features": features, "driver_summary": summary}
+    paths |= {"driver_features": features, "driver_summary": summary}
+    publish(spark.createDataFrame(list(paths.items()), "name string, path string"), _risk_tables(data_dir), root)
+    return paths
 
 
-def _write_task(
-    spark: SparkSession, result: training.TaskResult, folder: str, table: str, columns: list[str], comparison: str | None
-) -> DataFrame:
-    """Write a task's scores and its risk table, add its comparison rows; returns all scored columns."""
-    scored = os.path.join(folder, "scored")
-    write_table(result.scored, scored)
-    write_table(read_table(spark, scored).select(*columns), os.path.join(folder, table))
-    add_to_comparison(result.comparison.results, comparison or os.path.join(folder, "model_comparison"))
-    return read_table(spark, scored)
+def _risk_tables(data_dir: str) -> str:
+    """Name of the published list of risk tables trained from the tables in ``data_dir``."""
+    return f"risk_tables_{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
 
 
-def accident_risk_model(
-    spark: SparkSession, data_dir: str, root: str | None = None, comparison: str | None = None
-) -> DataFrame:
+def latest_risk_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> dict[str, str]:
+    """Paths of the risk tables of the last training job on ``data_dir``; trains if there was none."""
+    found = published(spark, _risk_tables(data_dir), root)
+    if found is None:
+        return train_risk_models(spark, data_dir, root)
+    return {r.name: r.path for r in found.collect()}  # one row a table
+
+
+def _publish_task(spark: SparkSession, result: training.TaskResult, table: str, columns: list[str], root: str | None) -> DataFrame:
+    """Publish a task's risk table and put its rows into the published comparison, in place of its earlier ones."""
+    scored = publish(result.scored, f"{table}_scored", root)
+    publish(scored.select(*columns), table, root)
+    rows, before = result.comparison.results, published(spark, "model_comparison", root)
+    if before is not None:
+        rows = before.join(rows.select("task").distinct(), "task", "left_anti").unionByName(rows)
+    publish(rows.coalesce(1), "model_comparison", root)
+    return scored
+
+
+def accident_risk_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Accident task: best of four, refitted, banded ``risk_score`` per driver.
 
-    Like the other two tasks it writes its risk table to a new folder under
-    ``root`` and adds its four rows to the ``comparison`` table, by default one in that folder.
+    Like the other two tasks it publishes its risk table, and its four rows in
+    the comparison of all tasks.
     """
     folder = run_folder(spark, "accident_risk", root)
     _features(spark, data_dir, folder)
     result = training.accident_model(read_table(spark, _summary(spark, data_dir, folder)))
-    return _write_task(spark, result, folder, "accident_risk", result.scored.columns, comparison)
+    return _publish_task(spark, result, "accident_risk", result.scored.columns, root)
 
 
-def fatigue_risk_model(
-    spark: SparkSession, data_dir: str, root: str | None = None, comparison: str | None = None
-) -> DataFrame:
+def fatigue_risk_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fatigue task: best of four, refitted, ``fatigue_probability`` per driver."""
     folder = run_folder(spark, "fatigue_risk", root)
     result = training.fatigue_model(read_table(spark, _features(spark, data_dir, folder)))
-    return _write_task(spark, result, folder, "fatigue_risk", ["driver", "fatigue_probability"], comparison)
+    return _publish_task(spark, result, "fatigue_risk", ["driver", "fatigue_probability"], root)
 
 
-def speeding_risk_model(
-    spark: SparkSession, data_dir: str, root: str | None = None, comparison: str | None = None
-) -> DataFrame:
+def speeding_risk_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Speeding task: best of four, refitted, ``speeding_probability`` per driver."""
     folder = run_folder(spark, "speeding_risk", root)
     result = training.speeding_model(read_table(spark, _features(spark, data_dir, folder)))
-    return _write_task(spark, result, folder, "speeding_risk", ["driver", "speeding_probability"], comparison)
+    return _publish_task(spark, result, "speeding_risk", ["driver", "speeding_probability"], root)
 
 
 def model_comparison(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -51,6 +51,15 @@ ALARM_LATE_EXPORT_SCHEMA = _schema(
     ("resend_reason", S),
 )
 
+ALARM_ARCHIVE_SCHEMA = _schema(
+    ("alarm_id", L),
+    ("driver", S),
+    ("alarm_type", S),
+    ("speed_kmh", S),
+    ("alarm_start_time", S),
+    ("operation_line", S),
+)
+
 ACCIDENT_REGISTER_SCHEMA = _schema(
     ("case_no", L),
     ("employee_no", S),
@@ -82,6 +91,7 @@ COMPARISON_SCHEMA = _schema(
 SCHEMAS = {
     "alarm_log": ALARM_LOG_SCHEMA,
     "alarm_late_export": ALARM_LATE_EXPORT_SCHEMA,
+    "alarm_archive": ALARM_ARCHIVE_SCHEMA,
     "accident_register": ACCIDENT_REGISTER_SCHEMA,
     "model_evaluations": MODEL_EVALUATIONS_SCHEMA,
 }
@@ -186,12 +196,6 @@ def write_comparison(df: DataFrame, path: str) -> str:
     return path
 
 
-def add_to_comparison(df: DataFrame, path: str) -> str:
-    """Add the rows of one task to the comparison at ``path``; rows already there stay."""
-    df.coalesce(1).write.mode("append").option("header", True).csv(path)
-    return path
-
-
 def union_parts(*parts: DataFrame) -> DataFrame:
     """Stack tables by column name; a column missing from a part is null there."""
     out = parts[0]

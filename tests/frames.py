@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("alarm_log", "alarm_late_export", "accident_register", "model_evaluations")
+TABLES = ("alarm_log", "alarm_late_export", "alarm_archive", "accident_register", "model_evaluations")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -33,7 +33,7 @@ def _norm(v):
         return int(v)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()

@@ -12,7 +12,8 @@ from fleetrisk.operators.features import driver_features
 from fleetrisk.plans import queries as q
 from fleetrisk.plans import training
 from fleetrisk.plans.report import Filters, dashboard_report
-from fleetrisk.sources.tables import COMPARISON_SCHEMA, add_to_comparison, read_comparison, read_table
+from fleetrisk.sources.published import publish, published
+from fleetrisk.sources.tables import COMPARISON_SCHEMA, read_comparison, read_table
 
 
 @pytest.fixture(scope="module")
@@ -106,13 +107,15 @@ def test_report_follows_its_filters(spark, sf001, trained):
         assert panels[f"{score}_histogram"] and panels[f"{score}_density"]
 
 
-def test_single_task_adds_its_rows_to_a_comparison(spark, sf001, tmp_path):
-    comparison = str(tmp_path / "comparison")
-    add_to_comparison(spark.createDataFrame([("accident", "random_forest", 0.5, True)], COMPARISON_SCHEMA), comparison)
-    scored = q.fatigue_risk_model(spark, sf001, str(tmp_path), comparison)
+def test_single_task_replaces_its_rows_in_the_comparison(spark, sf001, tmp_path):
+    root = str(tmp_path)
+    before = [("accident", "random_forest", 0.5, True), ("fatigue", "random_forest", 2.0, True), ("fatigue", "retired", 2.0, False)]
+    publish(spark.createDataFrame(before, COMPARISON_SCHEMA), "model_comparison", root)
+    scored = q.fatigue_risk_model(spark, sf001, root)
     assert scored.columns == training.FATIGUE_COLUMNS + ["fatigue_probability"]
-    rows = read_comparison(spark, comparison).collect()
+    rows = published(spark, "model_comparison", root).collect()
     assert sorted(r.task for r in rows) == ["accident"] + ["fatigue"] * 4
+    assert not any(r.auc == 2.0 for r in rows)
 
 
 def test_baseline_forest_scores_and_importances(spark, sf001):
