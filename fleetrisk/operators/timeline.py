@@ -157,13 +157,19 @@ def likely_drivers(cases: DataFrame, alarms: DataFrame) -> DataFrame:
     )
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds on the wall clock, whatever the session's time zone."""
+    of_day = [F.hour(x) * 3600 + F.minute(x) * 60 + F.second(x) for x in (start, end)]
+    return F.date_diff(end, start).cast("long") * 86400 + of_day[1] - of_day[0]
+
+
 def _pieces(moments: DataFrame, keys: Sequence[str], rest_hours: float) -> DataFrame:
     """Join neighbours of each key that are at most ``rest_hours`` apart.
 
     ``moments`` has ``start, end, alarms, fatigue_alarms, tired`` (time of the first fatigue alarm).
     """
     order = Window.partitionBy(*keys).orderBy("start")
-    pause = F.timestamp_diff("SECOND", F.lag("end").over(order), F.col("start"))
+    pause = seconds_between(F.lag("end").over(order), F.col("start"))
     numbered = moments.withColumn("pause", pause)
     numbered = numbered.withColumn("piece", F.sum(F.when(F.col("pause") <= rest_hours * 3600, 0).otherwise(1)).over(order))
     counts = [F.sum(c).alias(c) for c in ("alarms", "fatigue_alarms")]
@@ -181,5 +187,5 @@ def driver_shifts(alarms: DataFrame, rest_hours: float = 8) -> DataFrame:
     seconds = seconds.withColumn("end", F.col("start")).withColumn("tired", F.when(F.col("fatigue_alarms") > 0, F.col("start")))
     days = _pieces(seconds.withColumn("day", F.to_date("start")), ["driver", "day"], rest_hours).drop("day")
     shifts = _pieces(days, ["driver"], rest_hours)
-    hours = F.timestamp_diff("SECOND", F.col("start"), F.col("tired")) / 3600
+    hours = seconds_between(F.col("start"), F.col("tired")) / 3600
     return shifts.select("driver", F.col("start").alias("shift_start"), F.col("end").alias("shift_end"), "alarms", "fatigue_alarms", hours.alias("hours_to_fatigue"))
