@@ -25,6 +25,8 @@ CHUNK = 1 << 16
 #: Stands after the end of each text; no character has this number.
 END = 0x110000
 MOST = np.uint64(2**64 - 1)
+#: K-mers of one text that are compared side by side.
+ROWS = 16
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -59,35 +61,47 @@ class OrderSketcher:
         at = np.arange(len(owner)) - np.repeat(starts - (np.cumsum(lengths + self.k) - lengths - self.k), counts)
         kmers = self.kmers(data)[at]
 
+        # Texts start at a multiple of ROWS, so that each column of a table of ROWS rows is of one text.
+        columns = -(-counts // ROWS)
+        begins = np.cumsum(columns) - columns
+        slots = np.arange(len(owner)) + np.repeat(ROWS * begins - starts, counts)
+        size = ROWS * int(columns.sum())
+        places = np.uint64((1 << max(17, size.bit_length())) - 1)
+        contents = np.zeros(size, np.uint64)
+        contents[slots] = kmers
+        position = np.arange(size, dtype=np.uint64) | ~places  # slots between texts come last
+        position[slots] &= places
+
         # Equal k-mers of a text stand side by side in sorted order, the first in the text first.
-        places = np.uint64((1 << max(17, len(kmers).bit_length())) - 1)
-        position = np.arange(len(kmers), dtype=np.uint64)
-        order = (np.sort(kmers & ~places | position) & places).astype(np.int64)
-        ranked, owners = kmers[order], owner[order]
-        new = np.append(True, (ranked[1:] != ranked[:-1]) | (owners[1:] != owners[:-1]))
-        rank = np.arange(len(order))
-        repeats = np.flatnonzero(~new)
-        numbered = kmers.copy()
-        earlier = (rank - np.maximum.accumulate(np.where(new, rank, 0)))[repeats]
-        numbered[order[repeats]] = mixed(ranked[repeats] + earlier.astype(np.uint64))
-
-        found = np.zeros((len(texts), self.size), np.uint16)
+        ranked = np.sort(kmers & ~places | np.arange(len(kmers), dtype=np.uint64))
+        repeats = np.flatnonzero(ranked[1:] ^ ranked[:-1] <= places) + 1
+        here, before = ((ranked[x] & places).astype(np.int64) for x in (repeats, repeats - 1))
+        equal = (kmers[here] == kmers[before]) & (owner[here] == owner[before])
+        repeats, here = repeats[equal], here[equal]
+        count = np.arange(len(repeats))
+        first = np.append(True, np.diff(repeats) > 1)[: len(repeats)]
+        count -= np.maximum.accumulate(np.where(first, count, 0))
+        kmers[here] = mixed(kmers[here] + count.astype(np.uint64) + np.uint64(1))
+        numbered = np.zeros(size, np.uint64)
+        numbered[slots] = kmers & ~places  # products keep the low bits free, for the position
+
+        numbered, position = (np.ascontiguousarray(x.reshape(-1, ROWS).T) for x in (numbered, position))
+        picked = np.zeros((self.picks, self.size, len(texts)), np.int64)
+        values = np.empty_like(numbered)
         for j, factor in enumerate(self.factors):
-            values = numbered * factor
-            values &= ~places
+            np.multiply(numbered, factor, out=values)
             values |= position
-            picked = []
-            for _ in range(self.picks):
-                low = np.minimum.reduceat(values, starts)
-                chosen = (low & places).astype(np.int64)
-                picked.append(np.where(low < MOST, chosen, len(kmers)))
-                values[chosen[low < MOST]] = MOST
-            total = np.zeros(len(texts), np.uint64)
-            contents = np.append(kmers, np.uint64(0))  # a text with fewer k-mers fills up with 0
-            for place in np.sort(picked, axis=0):
-                total = mixed(total + contents[place])
-            found[:, j] = total >> np.uint64(48)
-        return found
+            lowest = values.min(0)
+            for k in range(self.picks):
+                if k:
+                    row, column = chosen & (ROWS - 1), chosen // ROWS
+                    values[row, column] = MOST
+                    lowest[column] = values[:, column].min(0)
+                chosen = picked[k, j] = (np.minimum.reduceat(lowest, begins) & places).astype(np.int64)
+        total = np.zeros(picked.shape[1:], np.uint64)
+        for place in np.sort(picked, axis=0):
+            total = mixed(total + contents[place])
+        return (total >> np.uint64(48)).astype(np.uint16).T
 
     def sketches(self, texts: list[str]) -> list[bytes]:
         """The fingerprint of each text; long texts are hashed by themselves."""
