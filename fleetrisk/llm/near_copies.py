@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetrisk.llm.graphs import components
 from fleetrisk.llm.passages import edges, single_spaced
 from fleetrisk.llm.repeats import Block, Hasher
-from fleetrisk.llm.tables import NO_ID, doc_id, plain, read, row_key, saved
+from fleetrisk.llm.tables import NO_ID, doc_id, plain, read, row_key, saved, without
 
 #: Documents of one part of a cluster.
 PART = 1000
@@ -156,6 +156,9 @@ def near_copies(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: fl
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     members = members.select("id", "root", "part", other)
     members = members.select("id", "root", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    # Most documents are in no cluster. With the members written, Spark knows their number and
+    # filters the texts before it moves them. It only does so for a side with a condition; this one holds for all rows.
+    members = saved(members, "cluster-members").where(F.col("id") >= NO_ID)
     whole = plain(docs, binary=True).join(members, "id")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +200,15 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     classes = near_copies(docs.select(row_key().alias("doc_id"), "text")).select("id", "class_id")
     names = docs.select(row_key().alias("id"), F.col("doc_id").cast("long").alias("doc_id")).distinct()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id"))
-    kept = classes.join(names, "id").groupBy("class_id").agg(first.alias("first")).select(F.col("first.id").alias("kept_key"))
-    return docs.withColumn("kept_key", row_key()).join(kept, "kept_key", "left_semi").dropDuplicates(["kept_key"]).drop("kept_key")
+    named = saved(classes.join(names, "id"), "named-classes")
+    kept = named.groupBy("class_id").agg(first.alias("first")).select(F.col("first.id").alias("id"))
+    rest = without(docs, named.join(kept, "id", "left_anti").select(F.col("id").alias("key")))
+    repeated = saved(docs.groupBy(row_key().alias("key")).count().where("count > 1").select("key"), "repeated-rows")
+    if repeated.isEmpty():
+        return rest
+    rows = rest.select(F.struct(*[F.col(f"`{c}`") for c in rest.columns]).alias("row"), row_key().alias("key"))
+    alone, several = (rows.join(repeated, "key", how) for how in ("left_anti", "left_semi"))
+    return alone.unionAll(several.dropDuplicates(["key"])).select("row.*")
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:

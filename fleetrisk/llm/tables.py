@@ -22,7 +22,14 @@ NO_ID = -(2**63)
 #: A word: a longest run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: How written steps run. Shuffle files go as soon as a query ends, so that jobs of several steps
+#: need disk for their largest step only. Joins that need few of the documents filter texts by
+#: a Bloom filter of the other side before they move them, from 64 MB on.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "64MB",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256MB",
+}
 
 
 def plain(docs: DataFrame, binary: bool = False) -> DataFrame:
@@ -51,20 +58,19 @@ def text_partitions(docs: DataFrame, part_bytes: int = 48 << 20) -> int:
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Within this block Spark deletes the shuffle files of a query as soon as it ends.
-
-    Jobs of several written steps then need disk for their largest step, not for their sum.
-    """
-    before = spark.conf.get(FREE_SHUFFLES, None)
-    spark.conf.set(FREE_SHUFFLES, "true")
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """``STEP_SETTINGS`` within this block, and what was set before after it."""
+    before = {name: spark.conf.get(name, None) for name in STEP_SETTINGS}
+    for name, value in STEP_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(FREE_SHUFFLES)
-        else:
-            spark.conf.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -74,12 +80,36 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    with shuffles_freed(spark):
+    with step_settings(spark):
         # Small row groups: readers hold one at a time, and some tables have rows of megabytes.
         df.write.option("parquet.block.size", 32 << 20).option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def as_arrays(rows: DataFrame, slot: str, size: int) -> Column:
+    """The columns of a small table as arrays of a fixed ``size``, in which ``slot`` is the place; 0 where it has no row.
+
+    The result is a scalar subquery. Select it as a column, and every task has the arrays at
+    hand without a join, and without long lists in the query plan.
+    """
+    names = [c for c in rows.columns if c != slot]
+    places = rows.sparkSession.range(size).withColumnRenamed("id", slot).join(rows, slot, "left")
+    listed = places.agg(F.sort_array(F.collect_list(F.struct(slot, *[F.coalesce(c, F.lit(0)).alias(c) for c in names]))).alias("listed"))
+    return listed.select(F.struct(*[F.transform("listed", lambda x: x[c]).alias(c) for c in names])).scalar()
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose :func:`row_key` is in ``keys`` (one column ``key``).
+
+    The keys are written first. Spark then knows their size and, while they are few, sends
+    them to the documents instead of moving whole texts.
+    """
+    keys = saved(keys.distinct(), "dropped-rows")
+    # Rows travel as one struct, so their column names can't clash with the key.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_key().alias("key"))
+    return rows.join(keys, "key", "left_anti").select("row.*")
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Table ``table`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder}/{table}.parquet")
