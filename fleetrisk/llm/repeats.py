@@ -18,11 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetrisk.llm.tables import plain, saved
+from fleetrisk.llm.tables import plain, saved, text_partitions
 
 BLOCK = "block long, ids binary, lengths binary, data binary, marks binary"
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(FACTOR), -1, 2**64))
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 2**64)
+PRIME = np.uint64(2**31 - 1)
+PRIME_FACTOR = 1_234_567_891
+PRIME_INVERSE = pow(PRIME_FACTOR, -1, int(PRIME))
 #: A random odd number for each byte.
 BYTE_VALUES = np.random.default_rng(20240501).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -63,12 +66,19 @@ class Block:
     def ends(self) -> np.ndarray:
         return np.cumsum(self.lengths)
 
-    def documents(self, values: np.ndarray) -> np.ndarray:
-        """One value a document as one value a byte."""
-        return np.repeat(values, self.lengths)
+    def owners(self, at: np.ndarray) -> np.ndarray:
+        """Ids of the documents that hold the bytes ``at``."""
+        return self.ids[np.searchsorted(self.ends, at, side="right")]
 
+    def fits(self, width: int) -> np.ndarray:
+        """Flags each byte from which on its document has ``width`` bytes or more."""
+        found = np.ones(len(self.data), bool)
+        for end, n in zip(self.ends.tolist(), self.lengths.tolist()):
+            found[max(end - n, end - width + 1) : end] = False
+        return found
 
-def blocks(docs: DataFrame, prepare: Callable[[bytes], bytes] = bytes, block_bytes: int = 4 << 20) -> DataFrame:
+
+def blocks(docs: DataFrame, prepare: Callable[[bytes], bytes] = bytes, block_bytes: int = 2 << 20) -> DataFrame:
     """Write the corpus as blocks, in rising order of id. Rows of one id share a block."""
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,30 +99,54 @@ def blocks(docs: DataFrame, prepare: Callable[[bytes], bytes] = bytes, block_byt
         if ids:
             yield block()
 
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = plain(docs, binary=True).repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
+    ordered = plain(docs, binary=True).repartitionByRange(text_partitions(docs), "id").sortWithinPartitions("id", "text")
     return saved(ordered.mapInArrow(grouped, BLOCK), "text-blocks")
 
 
-def powers(base: np.uint64, n: int, kept: dict = {}) -> np.ndarray:
-    """The first ``n`` powers of ``base``, kept from call to call."""
-    if len(kept.get(base, ())) < n:
-        row = np.full(max(n, 5 << 20), base, np.uint64)
-        row[0] = 1
-        kept[base] = np.cumprod(row, dtype=np.uint64)
-    return kept[base][:n]
+def folded(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo PRIME, except that 0 may stay PRIME; for ``x`` below 2^62."""
+    x = (x & PRIME) + (x >> np.uint64(31))
+    return (x & PRIME) + (x >> np.uint64(31))
+
+
+def powers(base: int, n: int, prime: bool = False, kept: dict = {}) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2^64 or PRIME, kept from call to call."""
+    row = kept.get((base, prime), np.ones(1, np.uint32 if prime else np.uint64))
+    while len(row) < n:
+        step = np.uint64(pow(base, len(row), int(PRIME) if prime else 2**64))
+        more = row[: max(n, 1 << 21) - len(row)].astype(np.uint64) * step
+        row = np.append(row, folded(more).astype(np.uint32) if prime else more)
+    kept[base, prime] = row
+    return row[:n]
 
 
 class Hasher:
-    """Keys of any stretches of one array of bytes, from sums over its beginnings."""
+    """Keys of any stretches of one array of bytes, from sums over its beginnings.
+
+    A key joins two polynomial hashes. The one modulo 2^64 tells ordinary stretches apart; some
+    regular ones of a thousand bytes or more have the same, whatever its factor, and differ in the
+    one modulo a prime. Stretches that are always ``short`` do without the second.
+    """
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, short: bool = False):
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(BYTE_VALUES[data] * powers(FACTOR, len(data)), out=self.sums[1:])
         self.back = powers(INVERSE, len(data) + 1)
+        self.short = short
+        if short:
+            return
+        self.prime_sums = np.zeros(len(data) + 1, np.uint32)
+        self.prime_sums[1:] = folded(np.cumsum(folded((BYTE_VALUES & PRIME)[data] * powers(PRIME_FACTOR, len(data), prime=True)), dtype=np.uint64))
+        self.prime_back = powers(PRIME_INVERSE, len(data) + 1, prime=True)
 
     def keys(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return (self.sums[ends] - self.sums[starts]) * self.back[starts]
+        key = (self.sums[ends] - self.sums[starts]) * self.back[starts]
+        if self.short:
+            return key
+        rest = self.prime_sums[ends].astype(np.uint64) + PRIME + PRIME - self.prime_sums[starts]
+        rest = folded(folded(rest) * self.prime_back[starts])
+        rest[rest >= PRIME] -= PRIME
+        return key + rest * np.uint64(0xD6E8FEB86659FD93)
 
 
 def buckets_for(blocks: DataFrame, keys_per_byte: float, bucket_keys: int = 4 << 20) -> int:
@@ -121,15 +155,14 @@ def buckets_for(blocks: DataFrame, keys_per_byte: float, bucket_keys: int = 4 <<
     return max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(size * keys_per_byte / bucket_keys) + 1)
 
 
-def edge(bucket: int, n_buckets: int) -> np.uint64:
+def edge(bucket: int | np.ndarray, n_buckets: int) -> np.uint64 | np.ndarray:
     """The smallest key of a bucket."""
-    return np.uint64(-(-(bucket << 32) // n_buckets) << 32)
+    return np.uint64(-(-(bucket << 32) // n_buckets)) << np.uint64(32)
 
 
 def bounds(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     """Where each bucket begins in sorted keys."""
-    edges = np.array([edge(k, n_buckets) for k in range(n_buckets)], np.uint64)
-    return np.append(np.searchsorted(keys, edges), len(keys))
+    return np.append(np.searchsorted(keys, edge(np.arange(n_buckets), n_buckets)), len(keys))
 
 
 def seen_elsewhere(
@@ -153,7 +186,7 @@ def seen_elsewhere(
                     found = found[found < edge(last, n_buckets)]
                 found = np.unique(found)
                 at = bounds(found, n_buckets)
-                full = [b for b in range(first, last) if at[b] < at[b + 1]]
+                full = (np.flatnonzero(at[first:last] < at[first + 1 : last + 1]) + first).tolist()
                 sendable = found.astype(np.uint32) if short else found
                 parts = [sendable[at[b] : at[b + 1]].tobytes() for b in full]
                 columns = [pa.array(full, pa.int32()), pa.array([block.number] * len(full), pa.int64()), pa.array(parts, pa.binary())]
@@ -202,6 +235,6 @@ def answered(keys: np.ndarray, answers: list[dict] | None, n_buckets: int) -> np
 
 def covered(starts: np.ndarray, width: int) -> np.ndarray:
     """Positions inside windows of ``width`` whose starts are flagged."""
-    total = np.cumsum(starts, dtype=np.int64)
+    total = np.cumsum(starts, dtype=np.int32)
     total[width:] -= total[:-width].copy()
     return total > 0

@@ -31,17 +31,18 @@ def in_more_documents(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray,
 def picked(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the difference cover, counted within each document, and keys of the strings there."""
     length = width - PERIOD + 1
-    begin = block.documents(block.ends - block.lengths)
-    at = np.arange(len(block.data))
-    chosen = np.isin(np.arange(PERIOD), COVER)[(at - begin) % PERIOD] & (at + length <= block.documents(block.ends))
-    at = at[chosen]
-    return at, Hasher(block.data).keys(at, at + length)
+    chosen = block.fits(length)
+    cover = np.resize(np.isin(np.arange(PERIOD), COVER), int(block.lengths.max(initial=0)))
+    for end, n in zip(block.ends.tolist(), block.lengths.tolist()):
+        chosen[end - n : end] &= cover[:n]
+    at = np.flatnonzero(chosen)
+    return at, Hasher(block.data, short=length < 1000).keys(at, at + length)
 
 
 def candidates(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Marked positions where a whole window fits into its document, and keys of the windows."""
     at = np.flatnonzero(block.marks)
-    return at, Hasher(block.data).keys(at, at + width)
+    return at, Hasher(block.data, short=width < 1000).keys(at, at + width)
 
 
 def repeated_strings(docs: DataFrame, width: int = 50, passes: int = 4) -> DataFrame:
@@ -57,16 +58,16 @@ def repeated_strings(docs: DataFrame, width: int = 50, passes: int = 4) -> DataF
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, row in Block.all(batches):
             at, keys = picked(block, width)
-            owner = block.documents(block.ids)[at]
+            owner = block.owners(at)
             distinct, place, first = in_more_documents(keys, owner)
             shared = answered(distinct, row["answers"].as_py(), few)
             shared[place[owner != first[place]]] = True
-            hits = np.zeros(len(block.data) + PERIOD, np.int64)
-            hits[at[shared[place]]] = 1
+            hits = np.zeros(len(block.data) + PERIOD + 1, np.int32)
+            hits[at[shared[place]] + 1] = 1
             # A window can repeat if a shared string starts at one of its first 21 bytes.
-            near = np.concatenate([[0], np.cumsum(hits)])
+            near = np.cumsum(hits, out=hits)
             block.marks = near[PERIOD : PERIOD + len(block.data)] > near[: len(block.data)]
-            block.marks &= np.arange(len(block.data)) + width <= block.documents(block.ends)
+            block.marks &= block.fits(width)
             yield block.row()
 
     text = saved(with_answers(text, sampled).mapInArrow(marked, BLOCK), "marked-blocks")
@@ -76,7 +77,7 @@ def repeated_strings(docs: DataFrame, width: int = 50, passes: int = 4) -> DataF
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, row in Block.all(batches):
             at, keys = candidates(block, width)
-            owner = block.documents(block.ids)[at]
+            owner = block.owners(at)
             distinct, place, first = in_more_documents(keys, owner)
             repeats = answered(distinct, row["answers"].as_py(), many)[place] | (owner != first[place])
             block.marks = np.zeros(len(block.data), bool)

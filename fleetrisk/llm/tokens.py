@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.llm import packing
-from fleetrisk.llm.tables import doc_id, plain, read, saved
+from fleetrisk.llm.tables import doc_id, plain, read, saved, text_partitions
 
 SEGMENT = "shard int, part int, n_docs long, n_tokens long, doc_ids binary, lengths binary, tokens binary"
 
@@ -120,8 +120,7 @@ def write_tokens(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2,
         if ids:
             yield segment()
 
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = plain(docs, binary=True).repartitionByRange(shards, "id").sortWithinPartitions("id", "text")
+    ordered = plain(docs, binary=True).repartitionByRange(text_partitions(docs), "id").sortWithinPartitions("id", "text")
     return saved(ordered.mapInArrow(segments, SEGMENT), "tokens")
 
 

@@ -88,3 +88,11 @@ def test_one_row_of_each_class_stays(docs):
     assert kept.columns == twice.columns
     ids = [r.doc_id for r in kept.select("doc_id").collect()]
     assert len(ids) == len(set(ids)) and {3, 56, 66, 67} <= set(ids) and not {64, 65, 57, 63} & set(ids)
+
+
+def test_regular_words_are_told_apart(spark):
+    """Strings of two letters by the parity of ones in each position's number have equal sums of powers of two."""
+    word, other = ("".join("ab"[(k.bit_count() + turn) % 2] for k in range(2048)) for turn in (0, 1))
+    rest = " ".join(f"w{k}" for k in range(34))
+    rows = spark.createDataFrame([(1, f"{word} {rest}"), (2, f"{other} {rest}")], "doc_id long, text string")
+    assert [r.n_removed for r in passages.drop_repeated_passages(rows).collect()] == [0, 0]
