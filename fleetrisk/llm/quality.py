@@ -13,12 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.llm.tables import read, row_key, saved
+from fleetrisk.llm.tables import as_arrays, read, row_key, saved, without
 
 BLANKS = " \t\n\x0b\x0c\r"
 
 #: Frequent n-grams whose ratios every task holds. This bounds memory only; scores don't depend on it.
-SLOTS = 1 << 16
+SLOTS = 1 << 17
 
 #: Ratios are whole multiples of 1 / SCALE, so that sums don't depend on their order.
 SCALE = 10_000
@@ -97,23 +97,20 @@ def slot(gram: Column) -> Column:
     return F.pmod(gram, F.lit(SLOTS)).cast("int")
 
 
-def frequent(ratios: DataFrame) -> tuple[Column, Column]:
-    """Arrays with the hash and the ratio of the most frequent n-gram of each slot."""
+def frequent(ratios: DataFrame) -> Column:
+    """Arrays ``gram`` and ``ratio`` with the hash and the ratio of the most frequent n-gram of each slot."""
     best = ratios.groupBy(slot(F.col("gram")).alias("slot")).agg(F.max(F.struct("raw", "gram", "ratio")).alias("best"))
-    held = {r.slot: r.best for r in best.collect()}
+    return as_arrays(best.select("slot", "best.gram", "best.ratio"), "slot", SLOTS)
 
-    def literal(name: str) -> Column:
-        # One literal that Spark folds into an array; F.lit(list) would make a call to the JVM for each number.
-        return F.split(F.lit(",".join(str(held[k][name]) if k in held else "0" for k in range(SLOTS))), ",").cast("array<bigint>")
 
-    return literal("gram"), literal("ratio")
-
-
-def measures(text: Column, n: int, held: tuple[Column, Column]) -> Column:
+def measures(text: Column, n: int, held: Column) -> Column:
     """A struct of all counts of a text without nulls, the sum of the ratios ``held``, and the other n-grams."""
-    grams, ratios = held
 
     def scored(hashes: Column) -> Column:
+        # The arrays are taken out of the struct once a text, not once a word.
+        return let(held["gram"], lambda grams: let(held["ratio"], lambda ratios: rated(hashes, grams, ratios)))
+
+    def rated(hashes: Column, grams: Column, ratios: Column) -> Column:
         known = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.when(F.get(grams, slot(h)) == h, F.get(ratios, slot(h))).otherwise(0))
         return F.struct(F.size(hashes).alias("n_grams"), known.alias("known"), F.filter(hashes, lambda h: F.get(grams, slot(h)) != h).alias("others"))
 
@@ -138,8 +135,9 @@ def judged(docs: DataFrame, labels: DataFrame, n: int, threshold: float) -> Data
     words in repeated five-word windows, fail the base rules whatever they score.
     """
     ratios = log_ratios(docs, labels, n)
-    found = measures(F.coalesce(F.col("text"), F.lit("")), n, frequent(ratios))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), row_key().alias("key"), "doc_id", found.alias("m"))
+    text = F.coalesce(F.col("text"), F.lit("")).alias("text")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), row_key().alias("key"), "doc_id", text, frequent(ratios).alias("held"))
+    rows = rows.select("row", "key", "doc_id", measures(F.col("text"), n, F.col("held")).alias("m"))
     rows = saved(rows.select("row", "key", "doc_id", "m.*"), "text-measures")
     others = rows.select("row", F.explode("grams.others").alias("gram")).join(ratios.select("gram", "ratio"), "gram")
     others = others.groupBy("row").agg(F.sum("ratio").alias("rest"))
@@ -158,8 +156,7 @@ def measured(docs: DataFrame, labels: DataFrame, n: int = 1, threshold: float =
 
 def keep_good(docs: DataFrame, labels: DataFrame, n: int = 1, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
-    kept = judged(docs, labels, n, threshold).where("kept").select(F.col("key").alias("kept_key"))
-    return docs.join(kept, row_key() == F.col("kept_key"), "left_semi")
+    return without(docs, judged(docs, labels, n, threshold).where("NOT kept").select("key"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
