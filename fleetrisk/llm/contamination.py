@@ -8,13 +8,11 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.llm.quality import let
-from fleetrisk.llm.tables import doc_id, plain, read, row_key, saved
+from fleetrisk.llm.tables import as_arrays, doc_id, plain, read, saved, without
 
 #: Words of a template window. Items without a usable window, such as shorter ones, match only word for word.
 WINDOW = 8
@@ -119,25 +117,25 @@ def spots(key: Column) -> list[Column]:
     return [F.pmod(key, F.lit(FILTER_BITS)), F.pmod(F.shiftright(key, 24), F.lit(FILTER_BITS))]
 
 
-def key_filter(items: DataFrame, column: str) -> Callable[[Column], Column]:
-    """A test of a key: may ``column`` of a benchmark window have it? Never wrong when it says no.
+def key_filter(items: DataFrame, column: str) -> Column:
+    """A filter of the keys that ``column`` of a benchmark window has, for :func:`may_have`.
 
-    The filter is a Bloom filter of a fixed size, whatever the size of the benchmark.
+    It is a Bloom filter of a fixed size, whatever the size of the benchmark.
     """
     spot = F.col("spot")
     bits = items.select(F.explode(F.array(*spots(F.col(column)))).alias("spot")).select(F.floor(spot / 64).cast("int").alias("row"), F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int")).alias("bit"))
-    rows = {r["row"]: r["bits"] for r in bits.groupBy("row").agg(F.bit_or("bit").alias("bits")).collect()}
-    bitmap = F.split(F.lit(",".join(str(rows.get(k, 0)) for k in range(FILTER_BITS // 64))), ",").cast("array<bigint>")
+    return as_arrays(bits.groupBy("row").agg(F.bit_or("bit").alias("bits")), "row", FILTER_BITS // 64)
+
+
+def may_have(keys: str, key: Column) -> Column:
+    """May ``key`` be in the filter in column ``keys``? Never wrong when it says no."""
 
     def is_set(at: Column) -> Column:
-        row = F.get(bitmap, F.shiftright(at, 6).cast("int"))
+        row = F.get(F.col(keys)["bits"], F.shiftright(at, 6).cast("int"))
         return F.call_function("shiftright", row, at.bitwiseAND(F.lit(63)).cast("int")).bitwiseAND(F.lit(1)) == 1
 
-    def may_be(key: Column) -> Column:
-        one, two = spots(key)
-        return is_set(one) & is_set(two)
-
-    return may_be
+    one, two = spots(key)
+    return is_set(one) & is_set(two)
 
 
 def verbatim_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
@@ -158,17 +156,16 @@ def verbatim_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
     sizes = items.agg(F.collect_set(F.least(F.size("item"), F.lit(WINDOW))).alias("first"), F.max(F.size("item")).alias("longest")).first()
     if not sizes.first:
         return None
-    may_match = key_filter(items, "hash")
-
     def starts(found: Column) -> Column:
         def of(n: int) -> Column:
             places = F.when(F.size(found) >= n, F.sequence(F.lit(1), F.size(found) - (n - 1)))
             some = F.transform(places, lambda at: F.struct(start(found, at, F.lit(n)).alias("hash"), F.slice(found, at, F.lit(sizes.longest)).alias("words")))
-            return F.coalesce(F.filter(some, lambda w: may_match(w["hash"])), F.array())
+            return F.coalesce(F.filter(some, lambda w: may_have("starts", w["hash"])), F.array())
 
         return F.array_distinct(F.concat(*[of(n) for n in sorted(sizes.first)]))
 
-    held = plain(docs).select("id", F.xxhash64("id", "text").alias("key"), F.explode(let(bare(F.col("text")), starts)).alias("w"))
+    held = plain(docs).withColumn("starts", key_filter(items, "hash"))
+    held = held.select("id", F.xxhash64("id", "text").alias("key"), F.explode(let(bare(F.col("text")), starts)).alias("w"))
     held = held.select("id", "key", "w.hash", "w.words").join(items, "hash")
     return held.where(F.slice("words", F.lit(1), F.size("item")) == F.col("item")).select("id", "key", "item_id").distinct()
 
@@ -188,14 +185,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> D
     items = benchmark.select("item_id", template_words(text).alias("found")).select("item_id", "found", F.explode(hashes(F.col("found"))).alias("w"))
     items = items.select("item_id", "w.hash", F.col("w.at").alias("item_at"), let(part, anchor).alias("anchor"), values(part).alias("theirs"))
     items = saved(items.where(F.col("anchor").isNotNull() & (F.size("theirs") * 2 <= WINDOW)).distinct(), "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("hash").alias("n_windows"))
-    may_be, may_match = key_filter(items, "anchor"), key_filter(items, "hash")
+    sizes = items.groupBy(F.col("item_id").alias("of_item")).agg(F.count_distinct("hash").alias("n_windows"))
 
     # Templates are made only for documents with an anchor: neighbours of letters are neighbours in the raw text too.
     raw_pairs = let(F.split(F.lower("text"), r"[^\p{L}]+"), lambda found: F.transform(found, lambda w, k: pair(found, w, k)))
-    likely = plain(docs).where(F.exists(raw_pairs, may_be))
+    likely = plain(docs).withColumn("anchors", key_filter(items, "anchor")).where(F.exists(raw_pairs, lambda k: may_have("anchors", k)))
     likely = saved(likely.select("id", F.xxhash64("id", "text").alias("key"), template_words(F.col("text")).alias("found")), "likely-leaks")
-    held = likely.select("id", "key", "found", F.explode(F.filter(hashes(F.col("found")), lambda w: may_match(w["hash"]))).alias("w"))
+    windows = F.filter(hashes(F.col("found")), lambda w: may_have("templates", w["hash"]))
+    held = likely.withColumn("templates", key_filter(items, "hash")).select("id", "key", "found", F.explode(windows).alias("w"))
     held = held.select("id", "key", "w.hash", "w.at", values(part).alias("ours"))
     matched = held.join(items.select("item_id", "hash", "item_at", "theirs"), "hash")
     pairs = F.zip_with("theirs", "ours", lambda a, b: F.concat_ws(" ", a, b))
@@ -205,7 +202,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> D
     runs = runs.where(one_to_one(F.col("pairs"))).groupBy("id", "key", "item_id").agg(F.sort_array(F.collect_list(F.struct("start", "hashes", "pairs"))).alias("runs"))
     best = runs.select("id", "key", "item_id", best_occurrence(F.col("runs")).alias("best"))
     held_share = F.col("best.n") / F.col("n_windows")
-    found = best.join(sizes, best["item_id"].eqNullSafe(sizes["item_id"])).drop(sizes["item_id"]).where(held_share >= share)
+    found = best.join(sizes, F.col("item_id").eqNullSafe(F.col("of_item"))).where(held_share >= share)
     found = found.select("id", "key", "item_id", held_share.alias("share"), "best.n_values", (~F.col("best.same")).alias("changed"))
     verbatim = verbatim_items(docs, benchmark)
     if verbatim is None:
@@ -213,10 +210,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> D
     return found.unionAll(verbatim.select("id", "key", "item_id", F.lit(1.0).alias("share"), F.lit(0).alias("n_values"), F.lit(False).alias("changed")))
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaked = leaked_items(docs, benchmark).select(F.col("key").alias("leaked_key")).distinct()
-    return docs.join(leaked, row_key() == F.col("leaked_key"), "left_anti")
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, min_words: int = 4) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item of at least ``min_words`` words.
+
+    Shorter items, such as a plain "Yes", occur in documents that have nothing to do with the benchmark.
+    """
+    telling = benchmark.where(F.size(template_words(F.col("text"))) >= min_words)
+    return without(docs, leaked_items(docs, telling).select("key"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

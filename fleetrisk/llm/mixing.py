@@ -51,6 +51,16 @@ def source_targets(sizes: DataFrame, max_epochs: int = 3) -> DataFrame:
     return levels.select("source", "source_size", "weight", target.alias("target"))
 
 
+def place(seed: int) -> Column:
+    """Where a document stands in the shuffled queue of its source."""
+    return F.xxhash64(F.lit(seed), F.col("id"), F.col("size"))
+
+
+def cut(seed: int) -> Column:
+    """The range of its queue that a document falls into."""
+    return F.floor((place(seed) / 2.0**64 + 0.5) * RANGES)
+
+
 def fair_queue(docs: DataFrame, max_epochs: int = 3, seed: int = 17) -> DataFrame:
     """``id, source, size, source_size, target, times``: how often the mix takes each document.
 
@@ -59,8 +69,7 @@ def fair_queue(docs: DataFrame, max_epochs: int = 3, seed: int = 17) -> DataFram
     """
     sizes = saved(docs.select(word_count_columns()), "word-counts")
     targets = saved(source_targets(sizes, max_epochs), "source-targets")
-    place = F.xxhash64(F.lit(seed), F.col("id"), F.col("size"))
-    queue = sizes.withColumn("place", place).withColumn("cut", F.floor((F.col("place") / 2.0**64 + 0.5) * RANGES))
+    queue = sizes.withColumn("place", place(seed)).withColumn("cut", cut(seed))
     ranges = queue.groupBy("source", "cut").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select("source", "cut", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("ahead"))
@@ -101,19 +110,27 @@ def last_time(queued: DataFrame, max_epochs: int) -> float:
     return running.where(F.col("upto") >= budget).agg(F.min("finish")).first()[0]
 
 
-def mix_documents(docs: DataFrame, max_epochs: int = 3) -> DataFrame:
+def mix_documents(docs: DataFrame, max_epochs: int = 3, seed: int = 17) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it; rows not taken are gone.
 
     Rows that share id, source and size are taken equally often. Documents without a
     word fit any budget and stay once.
     """
+    queue = saved(fair_queue(docs, max_epochs, seed).select("id", "source", "size", "times", cut(seed).alias("cut")), "mix")
+    # Nearly all ranges of a queue are taken equally often throughout, so a row a range tells
+    # it; only the few ranges in which a pass over the source ends need a row a document.
+    ranges = queue.groupBy("source", "cut").agg(F.min("times").alias("least"), F.max("times").alias("most"))
+    ranges = saved(ranges, "mix-ranges")
+    mixed = ranges.where("least < most").select(F.col("source").alias("in"), F.col("cut").alias("at"))
     names = ["id", "source", "size"]
-    times = fair_queue(docs, max_epochs).groupBy(names).agg(F.max("times").alias("times"))
+    single = queue.join(mixed, queue["source"].eqNullSafe(mixed["in"]) & (queue["cut"] == mixed["at"]), "left_semi")
+    single = saved(single.groupBy(names).agg(F.max("times").alias("times")), "mix-documents")
     # Rows travel as one struct, so their column names can't clash with those of the mix.
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *word_count_columns())
-    same = [rows[c].eqNullSafe(times[c]) for c in names]
-    copies = F.when(rows["size"] == 0, 1).otherwise(F.col("times"))
-    taken = rows.join(times, same).select("row", copies.alias("copies")).where(F.col("copies") > 0)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *word_count_columns()).withColumn("cut", cut(seed))
+    found = rows.join(ranges, rows["source"].eqNullSafe(ranges["source"]) & (rows["cut"] == ranges["cut"]), "left")
+    found = found.join(single, [rows[c].eqNullSafe(single[c]) for c in names], "left")
+    copies = F.when(rows["size"] == 0, 1).otherwise(F.coalesce("times", "least")).alias("copies")
+    taken = found.select("row", copies).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 

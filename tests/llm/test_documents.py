@@ -170,3 +170,21 @@ def test_token_table_round_trip(docs, texts, empty):
         assert (got[k].start, np.frombuffer(got[k].tokens, np.uint32).tolist()) == (start, ids)
         start += len(ids)
     assert tokens.read_tokens(tokens.write_tokens(empty)).count() == 0
+
+
+def test_filters_keep_columns_with_any_name(spark, docs):
+    """Columns named like the operators' own ones pass through, and repeated rows are handled one by one."""
+    names = ["key", "row", "kept_key", "leaked_key", "id", "size", "times", "cut", "least", "held"]
+    rows = docs.select("*", *[F.lit(k).alias(n) for k, n in enumerate(names)])
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    items = spark.createDataFrame([(1, "Yes"), (2, "one two three four five six seven eight nine ten eleven twelve")], "item_id long, text string")
+    for found in (quality.keep_good(rows, labels), near_copies.keep_one_of_each(rows.unionAll(rows)), contamination.drop_leaked(rows, items), mixing.mix_documents(rows)):
+        assert found.columns == rows.columns and 0 < found.count()
+    assert near_copies.keep_one_of_each(rows.unionAll(rows)).count() == near_copies.keep_one_of_each(rows).count()
+
+
+def test_one_word_items_drop_no_documents(spark):
+    items = spark.createDataFrame([(1, "Yes")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Yes, that is the old harbour.")], "doc_id long, text string")
+    assert contamination.leaked_items(docs, items).count() == 1
+    assert contamination.drop_leaked(docs, items).count() == 1
