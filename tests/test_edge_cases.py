@@ -7,6 +7,8 @@ unparseable speeds and times, and a case variant of an alarm type.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -314,3 +316,17 @@ def test_longest_day_runs_across_repeats_gaps_and_ties(spark):
         "B": (2, d(2025, 3, 1), d(2025, 3, 2), 4),
         "C": (1, d(2025, 3, 9), d(2025, 3, 9), 1),
     }
+
+
+def test_quartiles_and_densities_of_many_values(spark, monkeypatch):
+    """Large groups take the ways that sort only part of the values and sum the density by cells."""
+    monkeypatch.setattr(dist, "SINGLE_VALUES", 100)
+    rng = np.random.default_rng(4)
+    values = {"wide": np.round(rng.lognormal(2, 1.2, 40_000), 6), "ties": rng.integers(0, 7, 30_000).astype(float), "few": np.array([1.0, 2.0, 2.5])}
+    df = spark.createDataFrame(pd.DataFrame({"g": np.repeat(list(values), [len(v) for v in values.values()]), "v": np.concatenate(list(values.values()))}))
+    for r in dist.box_stats(df, "v", by=["g"]).collect():
+        assert (r.q1, r.median, r.q3) == pytest.approx(tuple(np.quantile(values[r.g], [0.25, 0.5, 0.75]))) and r.n == len(values[r.g])
+    for r in dist.kde(df, "v", by=["g"], points=40, cut=1).collect():
+        v = values[r.g]
+        h = v.std(ddof=1) * len(v) ** -0.2
+        assert r.density == pytest.approx(np.exp(-0.5 * ((r.x - v) / h) ** 2).mean() / h / np.sqrt(2 * np.pi), rel=1e-9, abs=1e-12)
