@@ -51,7 +51,8 @@ def fit(texts: list[set[str]], labels: np.ndarray, min_texts: int = 3, max_words
     The loss is the mean logistic loss, both labels weighted alike, plus ``sparsity`` times
     the sum of absolute weights, plus ``swap`` times the mean squared change of the log
     odds when the group names of a text are swapped. A name that is not among the words has
-    the fixed weight 0 in a swap.
+    the fixed weight 0 in a swap. Without labels, or without a word in ``min_texts``
+    texts, every text scores 0.5.
     """
     seen: dict[str, list[int]] = {}
     for words, label in zip(texts, labels):
@@ -63,6 +64,8 @@ def fit(texts: list[set[str]], labels: np.ndarray, min_texts: int = 3, max_words
     share = n.sum(axis=1) / among.sum()
     telling = np.abs(np.subtract(*(n / among).T)) / np.sqrt(share * (1 - share) + 1e-9)
     names = sorted(common[k] for k in np.argsort(-telling, kind="stable")[:max_words])
+    if not names:
+        return Model({}, 0.0)
     column = {w: k for k, w in enumerate(names)}
     rows = [[column[w] for w in words & column.keys()] for words in texts]
     sizes = np.array([len(r) for r in rows])

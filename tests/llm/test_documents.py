@@ -188,3 +188,8 @@ def test_one_word_items_drop_no_documents(spark):
     docs = spark.createDataFrame([(1, "Yes, that is the old harbour.")], "doc_id long, text string")
     assert contamination.leaked_items(docs, items).count() == 1
     assert contamination.drop_leaked(docs, items).count() == 1
+
+
+def test_toxicity_without_usable_labels_is_undecided():
+    for texts, labels in (([], []), ([{"one"}, {"two"}], [0.0, 1.0])):
+        assert toxicity.fit(texts, np.array(labels, float)).score("any text") == 0.5
