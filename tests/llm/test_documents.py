@@ -124,6 +124,45 @@ def test_pages():
     assert pages.main_text("") == "" and pages.main_text("<div><p>unclosed < text") == "unclosed < text"
 
 
+SENTENCE = "The old harbour lies in the north of the town, and boats still leave from it every day."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<nav><a href=x>Home</a></nav><div class='layout has-sidebar'><div class=content>{}</div><div class=sidebar><p>Also read this.</p></div></div>",
+        "<div class='content no-sidebar'>{}</div><footer>All rights reserved.</footer>",
+        "<body class=with-nav><article class=with-nav>{}</article></body>",
+        "<div class='sidebar layout'><article>{}</article><div class=sidebar><p>Other things.</p></div></div>",
+        "<form action=x><input type=hidden><div class=content>{}</div><div>Your name <input></div></form>",
+        "<nav><ul><li><a href=x>Home</a><li><a href=y>News</a></ul><article>{}</article><footer>About us</footer>",
+        "<main><article>{}</article><section class=comments>" + f"<article><p>{SENTENCE} I was there.</p></article>" * 9 + "</section></main>",
+    ],
+)
+def test_page_layouts(page):
+    assert pages.main_text(page.format(f"<h1>Harbour</h1><p>{SENTENCE}</p><p>{SENTENCE}</p>")) == f"Harbour\n\n{SENTENCE}\n\n{SENTENCE}"
+
+
+def test_page_without_article_is_empty():
+    assert pages.main_text("<nav><a href=x>Home</a></nav><footer>All rights reserved.</footer>") == ""
+
+
+def test_page_costs_are_learned(spark):
+    """Pages that mark their article teach what text outside of articles looks like."""
+    box = "<div>Buy now</div>"
+    marked = [(k, "x", f"{box * 3}<article><p>{SENTENCE}</p></article>{box * 3}") for k in range(30)]
+    odd = [(None, None, None), (1, "x", marked[1][2]), (50, "y", ""), (51, "y", f"<p>{SENTENCE}</p>{box * 3}")]
+    table = spark.createDataFrame(marked + odd, "page_id long, url string, html string").withColumn("text", F.lit("other"))
+    costs = pages.learned_costs(table)
+    chance = dict(zip(pages.TRAITS, costs))
+    assert chance["always"] < pages.USUAL[0] and chance["text tag"] > pages.USUAL[4]
+    found = [(r.page_id, r.text, r.n_chars) for r in pages.extract_text(table).collect()]
+    assert Counter(found) == Counter([(k, SENTENCE, len(SENTENCE)) for k in [*range(30), 1]] + [(None, "", 0), (50, "", 0), (51, SENTENCE, len(SENTENCE))])
+    assert "Buy now" in pages.main_text(odd[3][2])  # what the usual costs make of it
+    nothing = table.limit(0)
+    assert pages.learned_costs(nothing) == list(pages.USUAL) and pages.extract_text(nothing).count() == 0
+
+
 def test_minimum_cut():
     rng = np.random.default_rng(3)
     for _ in range(40):
