@@ -147,7 +147,8 @@ def read_tokens(segments: DataFrame) -> DataFrame:
                 columns = [pa.array(ids), pa.array(row["start"] + ends - lengths), pa.array(lengths), pa.array(texts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "start", "n_tokens", "tokens"])
 
-    return segments.join(starts, ["shard", "part"]).mapInArrow(documents, "id long, start long, n_tokens long, tokens binary")
+    # The starts are a few numbers a segment: sent to the segments, they spare a shuffle of all tokens.
+    return segments.join(F.broadcast(starts), ["shard", "part"]).mapInArrow(documents, "id long, start long, n_tokens long, tokens binary")
 
 
 def token_digests(segments: DataFrame) -> DataFrame:

@@ -211,6 +211,19 @@ def test_token_table_round_trip(docs, texts, empty):
     assert tokens.read_tokens(tokens.write_tokens(empty)).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_reading_tokens_moves_no_segments(spark, docs):
+    """Segments stay where they are read, also where Spark would not broadcast by itself."""
+    segments = tokens.write_tokens(docs)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = tokens.read_tokens(segments)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"BroadcastHashJoin \[shard#\d+, part#\d+\]", plan) and not re.search(r"SortMergeJoin \[shard#\d+, part#\d+\]", plan)
+
+
 def test_filters_keep_columns_with_any_name(spark, docs):
     """Columns named like the operators' own ones pass through, and repeated rows are handled one by one."""
     names = ["key", "row", "kept_key", "leaked_key", "id", "size", "times", "cut", "least", "held"]
