@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fleetrisk.llm import contamination, mixing, near_copies, packing, pages, quality, tokens, toxicity
+from fleetrisk.llm import contamination, mixing, near_copies, packing, pages, quality, tables, tokens, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -245,3 +245,17 @@ def test_one_word_items_drop_no_documents(spark):
 def test_toxicity_without_usable_labels_is_undecided():
     for texts, labels in (([], []), ([{"one"}, {"two"}], [0.0, 1.0])):
         assert toxicity.fit(texts, np.array(labels, float)).score("any text") == 0.5
+
+
+def test_rows_are_dropped_without_moving_texts(spark, docs, monkeypatch):
+    keys = docs.where("doc_id % 3 = 0").select(tables.row_key().alias("key"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for held, join in ((tables.HELD_KEYS, "BroadcastHashJoin"), (10, "SortMergeJoin")):
+            monkeypatch.setattr(tables, "HELD_KEYS", held)
+            left = tables.without(docs, keys)
+            assert join in left._jdf.queryExecution().executedPlan().toString()
+            assert sorted(r.doc_id for r in left.collect()) == sorted(r.doc_id for r in docs.where("doc_id % 3 != 0").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
