@@ -13,6 +13,7 @@ The scores are blended into one overall risk index per driver.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.functions.flags import route_count
 from fleetrisk.operators.features import fatigue_features, speeding_features
-from fleetrisk.operators.models import Comparison, ModelSettings, compare_models, prepare, score
+from fleetrisk.operators.models import ROWS_PER_PARTITION, Comparison, ModelSettings, compare_models, prepare, score
 from fleetrisk.operators.risk import add_risk_band, combine_risks
 from fleetrisk.sources.tables import (
     read_table,
@@ -101,6 +102,16 @@ class TrainingResult:
     speeding: TaskResult
 
 
+def train_tasks(tasks: Sequence[Callable[[], TaskResult]], drivers: int) -> list[TaskResult]:
+    """The results of independent tasks, trained side by side if the fleet is small.
+
+    Every fit takes memory for plans, threads and results in the Spark driver. With more drivers than a
+    partition should hold, the four fits of one task keep the executors busy, so the tasks take turns.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks) if drivers <= ROWS_PER_PARTITION else 1) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def run_training(
     spark: SparkSession,
     summary_path: str,
@@ -114,12 +125,14 @@ def run_training(
     """
     summary = require_table(spark, summary_path)
     features = require_table(spark, features_path)
-    # The three tasks are independent; their fits run concurrently.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        acc_f = pool.submit(accident_model, summary, settings)
-        fat_f = pool.submit(fatigue_model, features, settings)
-        spd_f = pool.submit(speeding_model, features, settings)
-        acc, fat, spd = acc_f.result(), fat_f.result(), spd_f.result()
+    acc, fat, spd = train_tasks(
+        [
+            lambda: accident_model(summary, settings),
+            lambda: fatigue_model(features, settings),
+            lambda: speeding_model(features, settings),
+        ],
+        summary.count(),
+    )
     paths = {
         "accident_risk": os.path.join(out_dir, "accident_risk"),
         "fatigue_risk": os.path.join(out_dir, "fatigue_risk"),

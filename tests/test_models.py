@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +125,17 @@ def test_baseline_forest_scores_and_importances(spark, sf001):
     assert scored.count() == result.counts["drivers"] > 100
     assert scored.where("risk_score is null or risk_score < 0 or risk_score > 1").count() == 0
     assert sum(value for _, value in result.baseline.importance) == pytest.approx(1)
+
+
+def test_tasks_of_a_large_fleet_take_turns():
+    together = threading.Barrier(3)
+    assert training.train_tasks([lambda: together.wait(30) >= 0] * 3, 2_000) == [True] * 3
+    busy = threading.Lock()
+
+    def alone() -> bool:
+        free = busy.acquire(blocking=False)
+        threading.Event().wait(0.05)
+        busy.release()
+        return free
+
+    assert training.train_tasks([alone] * 3, 2_000_000) == [True] * 3
