@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ from fleetrisk.operators.evaluation import (
     stratified_split,
 )
 from fleetrisk.operators.features import (
+    FATIGUE_INPUTS,
     HOUR_COLUMNS,
     SPEED_STAT_COLUMNS,
+    SPEEDING_INPUTS,
     SUMMARY_COLUMNS,
     TYPE_FEATURE_PREFIX,
     alarm_type_frequency,
@@ -578,9 +581,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.orderBy(F.desc("importance"), F.asc("feature"))
 
 
-def _features(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Write every driver feature in one pass over the alarms; returns the table's path."""
-    return write_table(driver_features(clean_alarm_rows(spark, data_dir)), os.path.join(folder, "driver_features"))
+def _features(spark: SparkSession, data_dir: str, folder: str, columns: Sequence[str] = ("*",)) -> str:
+    """Write every driver feature, or those in ``columns``, in one pass over the alarms; returns the table's path.
+
+    Rows are in order, since forests draw their samples by position.
+    """
+    features = driver_features(clean_alarm_rows(spark, data_dir)).select(*columns)
+    return write_table(features.sortWithinPartitions("driver"), os.path.join(folder, "driver_features"))
 
 
 def _summary(spark: SparkSession, data_dir: str, folder: str) -> str:
@@ -639,14 +646,14 @@ def accident_risk_model(spark: SparkSession, data_dir: str, root: str | None = N
 def fatigue_risk_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fatigue task: best of four, refitted, ``fatigue_probability`` per driver."""
     folder = run_folder(spark, "fatigue_risk", root)
-    result = training.fatigue_model(read_table(spark, _features(spark, data_dir, folder)))
+    result = training.fatigue_model(read_table(spark, _features(spark, data_dir, folder, FATIGUE_INPUTS)))
     return _publish_task(spark, result, "fatigue_risk", ["driver", "fatigue_probability"], root)
 
 
 def speeding_risk_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Speeding task: best of four, refitted, ``speeding_probability`` per driver."""
     folder = run_folder(spark, "speeding_risk", root)
-    result = training.speeding_model(read_table(spark, _features(spark, data_dir, folder)))
+    result = training.speeding_model(read_table(spark, _features(spark, data_dir, folder, SPEEDING_INPUTS)))
     return _publish_task(spark, result, "speeding_risk", ["driver", "speeding_probability"], root)
 
 

@@ -8,13 +8,14 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
+from fleetrisk.operators import features
 from fleetrisk.operators.evaluation import MODEL_ORDER
 from fleetrisk.operators.features import driver_features
 from fleetrisk.plans import queries as q
 from fleetrisk.plans import training
 from fleetrisk.plans.report import Filters, dashboard_report
 from fleetrisk.sources.published import publish, published
-from fleetrisk.sources.tables import COMPARISON_SCHEMA, read_comparison, read_table
+from fleetrisk.sources.tables import ALARM_LOG_SCHEMA, COMPARISON_SCHEMA, read_comparison, read_table
 
 
 @pytest.fixture(scope="module")
@@ -139,3 +140,19 @@ def test_tasks_of_a_large_fleet_take_turns():
         return free
 
     assert training.train_tasks([alone] * 3, 2_000_000) == [True] * 3
+
+
+@pytest.mark.parametrize("task, other", [("speeding", "night_share"), ("fatigue", "speed_std")])
+def test_a_single_task_computes_its_own_features_only(spark, monkeypatch, tmp_path, task, other):
+    # Alarms made up for this test: three of each of four drivers.
+    time = "2025-01-04 23:38:41"
+    alarms = [(i, "a.xlsx", str(i % 4), "bus", "speeding", "80", "1", time, time, "18", None, None) for i in range(12)]
+    spark.createDataFrame(alarms, ALARM_LOG_SCHEMA).write.parquet(str(tmp_path / "alarm_log.parquet"))
+    taken = []
+    monkeypatch.setattr(training, f"{task}_model", taken.append)
+    monkeypatch.setattr(q, "_publish_task", lambda *a: None)
+    getattr(q, f"{task}_risk_model")(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not {other, "routes", "alarms_hour_0"} & set(taken[0].columns)
+    every = driver_features(q.clean_alarm_rows(spark, str(tmp_path)))
+    make = getattr(features, f"{task}_features")
+    assert sorted(make(taken[0]).collect()) == sorted(make(every).collect()) and taken[0].count() == 4
